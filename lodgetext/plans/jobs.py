@@ -11,9 +11,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgetext.operators import labelling, metrics, profiling, suppliers
+from lodgetext.operators import clusters, labelling, metrics, profiling, scoring, suppliers
 from lodgetext.sources.sinks import write_and_reload, write_table
 from lodgetext.sources.tables import new_run_dir, read_table, require_columns
+from lodgetext.taxonomy import REVIEW_THRESHOLD
 
 
 @dataclass
@@ -82,3 +83,51 @@ def audit_offers_rules_job(spark: SparkSession, tables_dir: str, out_dir: str |
     write_table(metrics.audit_errors(main), wrong_path)
     figures = metrics.audit_summary(main).first().asDict()
     return JobResult(run, main, {"audited": audited_path, "wrong": wrong_path}, figures)
+
+
+def review_queue_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     threshold: float = REVIEW_THRESHOLD) -> JobResult:
+    """Queue stored model scores whose confidence is below the threshold; write the queue."""
+    scores = read_table(spark, tables_dir, "class_scores")
+    run = new_run_dir(spark, "review_queue", out_dir)
+    rows = scoring.scored(scores).select("offer_id", "model", "category_id", "category",
+                                         "confidence")
+    path = f"{run}/review_queue"
+    main = write_and_reload(spark, scoring.review_queue(rows, threshold), path)
+    return JobResult(run, main, {"review_queue": path})
+
+
+def attach_clusters_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        run_id: int = 1) -> JobResult:
+    """Attach one stored clustering run to every description; write the clustered table."""
+    offers = read_table(spark, tables_dir, "room_offers")
+    assignments = read_table(spark, tables_dir, "cluster_assignments")
+    run = new_run_dir(spark, "attach_clusters", out_dir)
+    path = f"{run}/clustered"
+    main = write_and_reload(spark, clusters.attach_clusters(offers, assignments, run_id), path)
+    return JobResult(run, main, {"clustered": path})
+
+
+def inspect_clusters_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         n: int = 10, assignments_path: str | None = None) -> JobResult:
+    """Reload stored assignments, count each cluster and list its first texts; write it."""
+    offers = read_table(spark, tables_dir, "room_offers")
+    assignments = (spark.read.parquet(assignments_path) if assignments_path
+                   else read_table(spark, tables_dir, "cluster_assignments"))
+    run = new_run_dir(spark, "inspect_clusters", out_dir)
+    path = f"{run}/inspection"
+    main = write_and_reload(spark, clusters.inspect_clusters(assignments, offers, n), path)
+    return JobResult(run, main, {"inspection": path})
+
+
+def cluster_training_set_job(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> JobResult:
+    """Label offers of reviewer-named clusters with the cluster's category; write them."""
+    offers = read_table(spark, tables_dir, "room_offers")
+    assignments = read_table(spark, tables_dir, "cluster_assignments")
+    names = read_table(spark, tables_dir, "cluster_names")
+    run = new_run_dir(spark, "build_cluster_training_set", out_dir)
+    path = f"{run}/training_set"
+    main = write_and_reload(spark, clusters.cluster_training_set(assignments, names, offers),
+                            path)
+    return JobResult(run, main, {"training_set": path})

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgetext.operators import labelling, metrics, profiling, suppliers
+from lodgetext.operators import (clusters, features, labelling, metrics, profiling, scoring,
+                                 suppliers)
 from lodgetext.plans import jobs
 from lodgetext.sources.tables import read_table
 from lodgetext.taxonomy import LEGACY_ROOMS
@@ -165,3 +166,84 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = metrics.truth_and_rule_prediction(_audited(spark, tables_dir))
     return metrics.classification_report(metrics.pair_counts(pairs))
+
+
+# --- Stored model scores --------------------------------------------------------------------
+
+
+def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "class_scores")
+
+
+def confidence_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.confidence_probability(_scores(spark, tables_dir))
+
+
+def confidence_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.confidence_margin(_scores(spark, tables_dir))
+
+
+def confidence_margin_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.confidence_margin_first(_scores(spark, tables_dir))
+
+
+def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.review_queue_job(spark, tables_dir).main
+
+
+def review_load_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.review_load_by_model(_scores(spark, tables_dir))
+
+
+def rule_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.rule_model_agreement(_scores(spark, tables_dir), _offers(spark, tables_dir))
+
+
+# --- Stored cluster runs --------------------------------------------------------------------
+
+
+def _assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "cluster_assignments")
+
+
+def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clusters.cluster_summary(_assignments(spark, tables_dir))
+
+
+def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clusters.cluster_sizes(_assignments(spark, tables_dir))
+
+
+def attach_clusters(spark: SparkSession, tables_dir: str, run_id: int = 1) -> DataFrame:
+    return jobs.attach_clusters_job(spark, tables_dir, run_id=run_id).main
+
+
+def inspect_clusters(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return jobs.inspect_clusters_job(spark, tables_dir, n=n).main
+
+
+def build_cluster_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.cluster_training_set_job(spark, tables_dir).main
+
+
+# --- Text features --------------------------------------------------------------------------
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.with_split(_offers(spark, tables_dir).select("offer_id"))
+
+
+def ngram_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.with_terms(_offers(spark, tables_dir).select("offer_id", "nombre")) \
+        .select("offer_id", "terms")
+
+
+def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = features.with_terms(_offers(spark, tables_dir).select("nombre"))
+    return features.vocabulary(terms)
+
+
+def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = features.with_terms(_offers(spark, tables_dir).select("offer_id", "nombre"))
+    n_rows = _offers(spark, tables_dir).count()
+    return features.tfidf_long(terms, features.vocabulary(terms), n_rows)

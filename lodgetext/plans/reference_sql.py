@@ -311,3 +311,101 @@ SELECT 'weighted avg', NULL, sum(precision * support) / sum(support),
        sum(recall * support) / sum(support), sum(f1 * support) / sum(support),
        sum(support)::BIGINT FROM f
 """
+
+RULE_MODEL_AGREEMENT_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM class_scores),
+m AS (
+  SELECT offer_id, model,
+         CASE WHEN probability IS NOT NULL AND len(probability) > 0
+                   AND list_max(probability) IS NOT NULL
+              THEN list_position(probability, list_max(probability)) - 1
+              WHEN margins IS NOT NULL AND len(margins) > 0 AND list_max(margins) IS NOT NULL
+              THEN list_position(margins, list_max(margins)) - 1 END AS model_id,
+         (probability IS NOT NULL AND len(probability) > 0)
+           OR (margins IS NOT NULL AND len(margins) > 0) AS has_score
+  FROM s),
+r AS (SELECT offer_id, {rule_id_sql('nombre')} AS rule_id FROM room_offers)
+SELECT model, rule_id, model_id::INT AS model_id, count(*)::BIGINT AS rows,
+       rule_id = model_id AS agree
+FROM m JOIN r USING (offer_id) WHERE has_score GROUP BY ALL
+"""
+
+CLUSTER_SUMMARY_SQL = """
+WITH a AS (SELECT DISTINCT run_id, offer_id, cluster FROM cluster_assignments)
+SELECT run_id, count(DISTINCT offer_id)::BIGINT AS offers,
+       count(DISTINCT cluster) FILTER (WHERE cluster <> -1)::INT AS clusters,
+       count(DISTINCT offer_id) FILTER (WHERE cluster = -1)::BIGINT AS noise,
+       count(DISTINCT offer_id) FILTER (WHERE cluster = -1) / count(DISTINCT offer_id)
+         AS noise_share
+FROM a GROUP BY run_id
+"""
+
+CLUSTER_SIZES_SQL = """
+SELECT run_id, cluster, count(DISTINCT offer_id)::BIGINT AS offers
+FROM cluster_assignments GROUP BY run_id, cluster
+"""
+
+ATTACH_CLUSTERS_SQL = """
+SELECT o.offer_id, o.nombre, a.cluster
+FROM room_offers o
+LEFT JOIN (SELECT DISTINCT offer_id, cluster FROM cluster_assignments WHERE run_id = 1) a
+  USING (offer_id)
+"""
+
+INSPECT_CLUSTERS_SQL = """
+WITH a AS (SELECT DISTINCT run_id, offer_id, cluster FROM cluster_assignments),
+s AS (SELECT run_id, cluster, count(*) AS size FROM a GROUP BY ALL),
+e AS (SELECT run_id, cluster, list(nombre ORDER BY offer_id) AS examples FROM (
+        SELECT a.run_id, a.cluster, a.offer_id, o.nombre,
+               row_number() OVER (PARTITION BY a.run_id, a.cluster ORDER BY a.offer_id) AS rn
+        FROM a JOIN room_offers o USING (offer_id)) WHERE rn <= 10 GROUP BY ALL)
+SELECT s.run_id, s.cluster, s.size::BIGINT AS size,
+       coalesce(e.examples, []::VARCHAR[]) AS examples
+FROM s LEFT JOIN e USING (run_id, cluster)
+"""
+
+BUILD_CLUSTER_TRAINING_SET_SQL = f"""
+WITH latest AS (
+  SELECT run_id, cluster, arg_max_null(category, reviewed_at) AS category
+  FROM cluster_names GROUP BY run_id, cluster),
+named AS (
+  SELECT run_id, cluster,
+         list_position({_NAMES_LIST}, upper(trim(category))) - 1 AS category_id
+  FROM latest WHERE list_position({_NAMES_LIST}, upper(trim(category))) > 0),
+a AS (SELECT DISTINCT run_id, offer_id, cluster FROM cluster_assignments)
+SELECT a.run_id, a.offer_id, a.cluster, o.nombre, n.category_id::INT AS category_id,
+       {name_sql('n.category_id')} AS category
+FROM a JOIN named n USING (run_id, cluster) JOIN room_offers o USING (offer_id)
+"""
+
+_TERMS = """
+  SELECT offer_id, tok || CASE WHEN len(tok) > 1 THEN
+           list_transform(range(1, len(tok)), lambda i: tok[i] || ' ' || tok[i + 1])
+         ELSE []::VARCHAR[] END AS terms
+  FROM (SELECT offer_id,
+               regexp_extract_all(lower(coalesce(nombre, '')), '[\\p{L}\\p{N}_]{2,}') AS tok
+        FROM room_offers)
+"""
+
+NGRAM_TERMS_SQL = f"SELECT offer_id, terms FROM ({_TERMS})"
+
+_TERM_COUNTS = f"""
+  SELECT term, count(*) AS count, count(DISTINCT offer_id) AS docs
+  FROM (SELECT offer_id, unnest(terms) AS term FROM ({_TERMS})) GROUP BY term
+"""
+
+VOCABULARY_SQL = f"""
+SELECT term, count::BIGINT AS count, docs::BIGINT AS docs,
+       row_number() OVER (ORDER BY count DESC, term)::INT AS rank
+FROM ({_TERM_COUNTS}) ORDER BY count DESC, term LIMIT 5000
+"""
+
+TFIDF_SQL = f"""
+WITH v AS ({VOCABULARY_SQL}),
+n AS (SELECT count(*) AS n FROM room_offers),
+tf AS (SELECT offer_id, term, count(*) AS tf
+       FROM (SELECT offer_id, unnest(terms) AS term FROM ({_TERMS})) GROUP BY ALL),
+w AS (SELECT tf.offer_id, tf.term, tf.tf * (ln((n.n + 1.0) / (v.docs + 1.0)) + 1.0) AS w
+      FROM tf JOIN v USING (term), n)
+SELECT offer_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY offer_id)) AS weight FROM w
+"""
