@@ -7,13 +7,22 @@ with the paths it wrote and its main output read back from storage.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lodgetext.functions import rules as R
 from lodgetext.operators import clusters, labelling, metrics, profiling, scoring, suppliers
+from lodgetext.operators import features as FT
+from lodgetext.operators import training
+from lodgetext.operators.models import MODEL_NAMES, ModelSettings, fit
+from lodgetext.sources.model_store import RoomClassifier
 from lodgetext.sources.sinks import write_and_reload, write_table
-from lodgetext.sources.tables import new_run_dir, read_table, require_columns
+from lodgetext.sources.tables import new_run_dir, read_table, require_columns, work_root
 from lodgetext.taxonomy import REVIEW_THRESHOLD
 
 
@@ -131,3 +140,121 @@ def cluster_training_set_job(spark: SparkSession, tables_dir: str,
     main = write_and_reload(spark, clusters.cluster_training_set(assignments, names, offers),
                             path)
     return JobResult(run, main, {"training_set": path})
+
+
+# --- Training, scoring and model audits -------------------------------------------------------
+
+
+def _latest_model_marker(spark: SparkSession, tables_dir: str) -> str:
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/models/room_classifier-{key}"
+
+
+def train_room_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              models: tuple[str, ...] = MODEL_NAMES,
+                              settings: ModelSettings | None = None, folds: int = 5,
+                              text_col: str = "nombre") -> JobResult:
+    """Label by rules, hold out 30%, cross-validate the families, keep and evaluate the best.
+
+    Writes the labelled table, the leaderboard, the hold-out report and confusion counts,
+    the misclassified hold-out rows and the selected model (fitted on the training rows).
+    """
+    offers = require_columns(read_table(spark, tables_dir, "room_offers"), text_col)
+    run = new_run_dir(spark, "train_room_classifier", out_dir)
+    out = {k: f"{run}/{k}" for k in ("labelled", "leaderboard", "report", "confusion",
+                                     "misclassified", "model")}
+    write_table(labelling.labeled_dataset(offers.select("offer_id", "id", text_col), text_col),
+                out["labelled"])
+    rows = training.labelled_terms(offers, text_col=text_col).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    cv = training.cross_validate(train, list(models), folds, settings)
+    board = {r["model"]: (r["m"], r["s"]) for r in cv.groupBy("model").agg(
+        F.avg("accuracy").alias("m"), F.stddev_pop("accuracy").alias("s")).collect()}
+    tfidf = FT.TfidfFeatures.fit(train)
+    feats = tfidf.transform(train.select("offer_id", "label", "terms")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    fitted = {}
+    for name in models:
+        fitted[name] = fit(name, feats, "label", max(len(tfidf.terms), 1), settings)
+    feats.unpersist()
+    best = max(models, key=lambda m: (board[m][0], -models.index(m)))
+    classifier = RoomClassifier(tfidf, fitted[best])
+    held = classifier.classify(test.select("offer_id", text_col, "label"), text_col,
+                               rounded=True)
+    held = held.persist(StorageLevel.MEMORY_AND_DISK)
+    holdout_acc = held.agg(F.avg((F.col("category_id") == F.col("label")).cast("double"))
+                           ).first()[0]
+    pairs = metrics.pair_counts(held.select(F.col("label").alias("truth"),
+                                            F.col("category_id").alias("pred")))
+    write_table(metrics.classification_report(pairs), out["report"], 1)
+    write_table(metrics.confusion_matrix(pairs), out["confusion"], 1)
+    wrong = labelling.fence(held).where(F.col("label") != F.col("category_id")).select(
+        "offer_id", text_col, F.col("label").alias("true_id"),
+        R.category_name(F.col("label")).alias("true_category"),
+        F.col("category_id").alias("predicted_id"),
+        F.col("category").alias("predicted_category"))
+    write_table(wrong, out["misclassified"])
+    held.unpersist()
+    rows.unpersist()
+    classifier.save(spark, out["model"])
+    # Markers are append-only: one new file per trained model; readers take the newest.
+    stamp = os.path.basename(run)
+    spark.createDataFrame([(f"{stamp}\t{out['model']}",)], "line string").coalesce(1) \
+        .write.text(f"{_latest_model_marker(spark, tables_dir)}/{stamp}")
+    board_rows = [(m, float(board[m][0]), float(board[m][1]), float(fitted[m].train_time),
+                   m == best, float(holdout_acc) if m == best and holdout_acc is not None
+                   else None) for m in models]
+    leaderboard = spark.createDataFrame(
+        board_rows, "model string, cv_accuracy double, cv_std double, train_time double, "
+                    "selected boolean, holdout_accuracy double")
+    main = write_and_reload(spark, leaderboard, out["leaderboard"], 1)
+    return JobResult(run, main, out, {"selected": best, "holdout_accuracy": holdout_acc})
+
+
+def saved_model_path(spark: SparkSession, tables_dir: str, train_if_missing: bool = True) -> str:
+    """Path of the latest classifier trained on these tables, training one if none exists."""
+    marker = _latest_model_marker(spark, tables_dir)
+    try:
+        lines = [r[0] for r in spark.read.text(f"{marker}/*").collect()]
+    except Exception:
+        lines = []
+    if lines:
+        return max(lines).split("\t", 1)[1]
+    if not train_if_missing:
+        raise FileNotFoundError(f"no trained classifier under {marker}")
+    return train_room_classifier_job(spark, tables_dir).outputs["model"]
+
+
+def score_offers_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                     out_dir: str | None = None, threshold: float = REVIEW_THRESHOLD,
+                     text_col: str = "nombre") -> JobResult:
+    """Score every description with a saved classifier; write scored rows and review queue."""
+    offers = require_columns(read_table(spark, tables_dir, "room_offers"), text_col)
+    classifier = RoomClassifier.load(spark, model_path or saved_model_path(spark, tables_dir))
+    run = new_run_dir(spark, "score_offers", out_dir)
+    scored_path, queue_path = f"{run}/scored", f"{run}/review_queue"
+    rows = classifier.classify(offers.select("offer_id", "id", text_col), text_col).select(
+        "offer_id", "id", text_col, "category_id", "category", "confidence")
+    main = write_and_reload(spark, rows, scored_path)
+    write_table(scoring.review_queue(main, threshold), queue_path)
+    return JobResult(run, main, {"scored": scored_path, "review_queue": queue_path})
+
+
+def audit_offers_model_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                           out_dir: str | None = None, text_col: str = "nombre") -> JobResult:
+    """Score reviewer-labelled descriptions with a saved classifier and audit each row."""
+    audited = require_columns(read_table(spark, tables_dir, "audited_offers"), text_col)
+    classifier = RoomClassifier.load(spark, model_path or saved_model_path(spark, tables_dir))
+    run = new_run_dir(spark, "audit_offers_model", out_dir)
+    rows = classifier.classify(audited.select("audit_id", "id", text_col, "category_real"),
+                               text_col)
+    rows = rows.select("audit_id", "id", text_col, "category_id", "category", "category_real",
+                       metrics.correct_flag(F.col("category_real"), F.col("category"))
+                       .alias("correct"))
+    audited_path, wrong_path = f"{run}/audited", f"{run}/wrong"
+    main = write_and_reload(spark, rows, audited_path)
+    write_table(metrics.audit_errors(main), wrong_path)
+    figures = metrics.audit_summary(main).first().asDict()
+    return JobResult(run, main, {"audited": audited_path, "wrong": wrong_path}, figures)

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgetext.functions import rules as R
 from lodgetext.operators import (clusters, features, labelling, metrics, profiling, scoring,
-                                 suppliers)
+                                 suppliers, training)
 from lodgetext.plans import jobs
 from lodgetext.sources.tables import read_table
 from lodgetext.taxonomy import LEGACY_ROOMS
@@ -247,3 +248,68 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = features.with_terms(_offers(spark, tables_dir).select("offer_id", "nombre"))
     n_rows = _offers(spark, tables_dir).count()
     return features.tfidf_long(terms, features.vocabulary(terms), n_rows)
+
+
+# --- Classifiers ----------------------------------------------------------------------------
+
+
+def _split_features(spark: SparkSession, tables_dir: str):
+    rows = training.labelled_terms(_offers(spark, tables_dir))
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    return train, test
+
+
+def _holdout_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    train, test = _split_features(spark, tables_dir)
+    tfidf, model = training.fit_on(train, name)
+    pred = training.predict_with(tfidf, model, test.select("offer_id", "label", "terms"))
+    return pred.select("offer_id", F.col("label").alias("label_id"), "category_id",
+                       R.category_name(F.col("category_id")).alias("category"), "confidence")
+
+
+def naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes fitted on every row's TF-IDF and rule label, predicting every row."""
+    rows = training.labelled_terms(_offers(spark, tables_dir))
+    tfidf, model = training.fit_on(rows, "naive_bayes")
+    pred = training.predict_with(tfidf, model, rows.select("offer_id", "label", "terms"))
+    return pred.select("offer_id", "category_id",
+                       R.category_name(F.col("category_id")).alias("category"),
+                       F.col("confidence").alias("probability"))
+
+
+def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _holdout_predictions(spark, tables_dir, "logistic_regression")
+
+
+def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _holdout_predictions(spark, tables_dir, "random_forest")
+
+
+def linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _holdout_predictions(spark, tables_dir, "linear_svm")
+
+
+def ovr_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _holdout_predictions(spark, tables_dir, "ovr_logistic")
+
+
+def passive_aggressive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _holdout_predictions(spark, tables_dir, "passive_aggressive")
+
+
+def cross_validate(spark: SparkSession, tables_dir: str, model: str = "naive_bayes") -> DataFrame:
+    train, _ = _split_features(spark, tables_dir)
+    return training.cross_validate(train, model)
+
+
+def train_room_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.train_room_classifier_job(spark, tables_dir).main
+
+
+def score_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.score_offers_job(spark, tables_dir).main
+
+
+def audit_offers_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.audit_offers_model_job(spark, tables_dir).main

@@ -26,3 +26,31 @@ def build_session(master: str | None = None, app: str = "lodgetext",
     for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would).
+
+    Called before any stage that runs Python code on executors.  The package is zipped once
+    per SparkContext and handed to ``addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import lodgetext
+
+    sc = spark.sparkContext
+    if getattr(sc, "_lodgetext_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(lodgetext.__file__))
+    staging = tempfile.mkdtemp(prefix="lodgetext-pyfiles-")
+    archive = os.path.join(staging, "lodgetext.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    sc._lodgetext_shipped = True
