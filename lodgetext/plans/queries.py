@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgetext.functions import rules as R
-from lodgetext.operators import (clusters, features, labelling, metrics, profiling, scoring,
-                                 suppliers, training)
-from lodgetext.plans import jobs
+from lodgetext.operators import (clusters, embeddings, features, labelling, metrics, profiling,
+                                 scoring, suppliers, training)
+from lodgetext.plans import discovery, jobs
 from lodgetext.sources.tables import read_table
 from lodgetext.taxonomy import LEGACY_ROOMS
 
@@ -313,3 +313,63 @@ def score_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_offers_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.audit_offers_model_job(spark, tables_dir).main
+
+
+# --- Text vectors and clustering ------------------------------------------------------------
+
+
+def kmeans(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return discovery.kmeans_job(spark, tables_dir, k).main
+
+
+def silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    points = discovery.load_points(spark, tables_dir).where(F.col("label").isNotNull())
+    n, k, s = embeddings.silhouettes(points, ["label"])[0]
+    return spark.createDataFrame([(n, k, s)], "points bigint, clusters int, silhouette double")
+
+
+def silhouette_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    points = discovery.load_points(spark, tables_dir).where(F.col("label").isNotNull())
+    n, k, sampled, s = embeddings.silhouette_sampled(points, "label")
+    return spark.createDataFrame([(n, k, sampled, s)],
+                                 "points bigint, clusters int, sampled bigint, silhouette double")
+
+
+def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sil, chosen, _ = discovery.select_k(discovery.load_points(spark, tables_dir))
+    return discovery.select_k_table(spark, sil, chosen)
+
+
+def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    points = discovery.load_points(spark, tables_dir)
+    return embeddings.assign_nearest(points, embeddings.label_centroids(points))
+
+
+def silhouette_denoised(spark: SparkSession, tables_dir: str, eps: float = 1.2,
+                        min_samples: int = 5) -> DataFrame:
+    points = discovery.load_points(spark, tables_dir).select("vec_id", "vec")
+    assigned = embeddings.dbscan(points, eps, min_samples)
+    return discovery.dbscan_summary(spark, points, assigned, eps, min_samples)
+
+
+def cluster_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return discovery.cluster_classifier_job(spark, tables_dir).main
+
+
+def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return embeddings.pca_2d(discovery.load_points(spark, tables_dir))
+
+
+def dbscan_approx(spark: SparkSession, tables_dir: str, eps: float = 1.2,
+                  min_samples: int = 5) -> DataFrame:
+    points = discovery.load_points(spark, tables_dir).select("vec_id", "vec")
+    pairs = embeddings.lsh_neighbours(points, eps)
+    return embeddings.dbscan(points, eps, min_samples, neighbours=pairs)
+
+
+def discover_categories_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return discovery.discover_kmeans_job(spark, tables_dir).main
+
+
+def discover_categories_dbscan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return discovery.discover_dbscan_job(spark, tables_dir).main
