@@ -16,7 +16,9 @@ from lodgetext.functions import rules as R
 from lodgetext.operators import (clusters, embeddings, features, labelling, metrics, profiling,
                                  scoring, suppliers, training)
 from lodgetext.plans import discovery, jobs
-from lodgetext.sources.tables import read_table
+from lodgetext.sources.model_store import RoomClassifier
+from lodgetext.sources.tables import new_run_dir, read_table
+from lodgetext.streaming import feed
 from lodgetext.taxonomy import LEGACY_ROOMS
 
 
@@ -373,3 +375,38 @@ def discover_categories_kmeans(spark: SparkSession, tables_dir: str) -> DataFram
 
 def discover_categories_dbscan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return discovery.discover_dbscan_job(spark, tables_dir).main
+
+
+# --- Change feed (Structured Streaming) -------------------------------------------------------
+
+FEED_FILE = "offer_feed.parquet"
+
+
+def _feed_paths(spark: SparkSession, job: str) -> feed.FeedPaths:
+    return feed.FeedPaths(new_run_dir(spark, job))
+
+
+def stream_label_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _feed_paths(spark, "stream_label_feed")
+    feed.label_feed(feed.read_feed(spark, tables_dir, FEED_FILE), paths)
+    return feed.read_labelled(spark, paths)
+
+
+def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _feed_paths(spark, "stream_category_counts")
+    feed.count_feed(feed.read_feed(spark, tables_dir, FEED_FILE), paths)
+    return feed.read_counts(spark, paths)
+
+
+def stream_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _feed_paths(spark, "stream_catalog_upsert")
+    offers = _offers(spark, tables_dir)
+    feed.upsert_feed(feed.read_feed(spark, tables_dir, FEED_FILE), offers, paths)
+    return feed.read_catalog(spark, offers, paths)
+
+
+def stream_score_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    classifier = RoomClassifier.load(spark, jobs.saved_model_path(spark, tables_dir))
+    paths = _feed_paths(spark, "stream_score_feed")
+    feed.score_feed(feed.read_feed(spark, tables_dir, FEED_FILE), classifier, paths)
+    return feed.read_scored(spark, paths)

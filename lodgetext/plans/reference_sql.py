@@ -409,3 +409,33 @@ w AS (SELECT tf.offer_id, tf.term, tf.tf * (ln((n.n + 1.0) / (v.docs + 1.0)) + 1
       FROM tf JOIN v USING (term), n)
 SELECT offer_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY offer_id)) AS weight FROM w
 """
+
+STREAM_LABEL_FEED_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM offer_feed WHERE op = 'U')
+SELECT msg_id, offer_id, id_agencia, event_time, {rule_id_sql('nombre')} AS category_id,
+       {name_sql(rule_id_sql('nombre'))} AS category
+FROM m
+"""
+
+STREAM_CATEGORY_COUNTS_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM offer_feed WHERE op = 'U'),
+l AS (SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, id_agencia,
+             {rule_id_sql('nombre')} AS category_id FROM m)
+SELECT event_date, id_agencia, category_id, {name_sql('category_id')} AS category,
+       count(*)::BIGINT AS messages
+FROM l GROUP BY ALL
+"""
+
+STREAM_CATALOG_UPSERT_SQL = f"""
+WITH v AS (
+  SELECT offer_id, id, id_agencia, nombre, source_time AS changed_at, 'load' AS source,
+         false AS deleted, 0 AS feed, -1::BIGINT AS msg FROM room_offers
+  UNION ALL
+  SELECT offer_id, id, id_agencia, nombre, event_time, 'feed', op = 'D', 1, msg_id
+  FROM (SELECT DISTINCT * FROM offer_feed)),
+w AS (SELECT *, row_number() OVER (PARTITION BY offer_id
+                                   ORDER BY changed_at DESC, feed DESC, msg DESC) AS rn FROM v)
+SELECT offer_id, id, id_agencia, nombre, changed_at, source,
+       {rule_id_sql('nombre')} AS category_id, {name_sql(rule_id_sql('nombre'))} AS category
+FROM w WHERE rn = 1 AND NOT deleted
+"""
