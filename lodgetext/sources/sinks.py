@@ -27,13 +27,12 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
 def write_csv(df: DataFrame, path: str) -> str:
     """Headed UTF-8 CSV that reads back to the same rows.
 
-    Every value is quoted with inner quotes doubled, outer spaces are kept, and only nulls
-    are written as empty unquoted fields, so an empty string and a null stay distinct.
+    Values are quoted where needed with inner quotes doubled, outer spaces are kept, an empty
+    string is written as "" and a null as an empty unquoted field, so the two stay distinct.
     """
     (
         df.write.mode("errorifexists")
         .option("header", True)
-        .option("quoteAll", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
