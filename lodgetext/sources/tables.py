@@ -60,3 +60,28 @@ def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> st
     base = (out_dir or (work_root(spark) + "/runs")).rstrip("/")
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{base}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Adds a dense 0-based row number in the input's partition order, materialised once.
+
+    For inputs without a key.  Each row's position inside its partition comes from
+    ``monotonically_increasing_id``; partition offsets are prefix sums of per-partition
+    counts (one small row per partition).  The result is checkpointed to the shared
+    checkpoint folder so the numbers never change when the plan is recomputed.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+    tagged = tagged.checkpoint()
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", (F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
+    offsets = offsets.fillna(0, subset=["_off"])
+    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
+        name, (F.col("_off") + F.col("_pos")).cast("long"))
+    return out.drop("_pid", "_pos", "_off").checkpoint()

@@ -101,3 +101,21 @@ def test_labelled_features(spark):
 def test_rule_plan_has_no_python_and_no_exchange(spark, cases):
     plan = labelling.rule_labels(cases)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_row_id_is_dense_and_stable(spark):
+    from lodgetext.sources.tables import with_row_id
+
+    df = spark.range(0, 1000, numPartitions=7).selectExpr("id * 3 AS v")
+    out = with_row_id(df)
+    ids = sorted(r["row_id"] for r in out.collect())
+    assert ids == list(range(1000))
+    again = {r["v"]: r["row_id"] for r in out.collect()}
+    assert again == {r["v"]: r["row_id"] for r in out.collect()}
+
+
+def test_predict_or_rules_falls_back_to_rules(spark):
+    from lodgetext.sources.model_store import predict_or_rules
+
+    df = spark.createDataFrame([("TRIPLE DELUXE",)], "nombre string")
+    assert predict_or_rules(df).first()["category_id"] == 7
