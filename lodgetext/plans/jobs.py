@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -169,16 +170,24 @@ def train_room_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str
         StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    cv = training.cross_validate(train, list(models), folds, settings)
-    board = {r["model"]: (r["m"], r["s"]) for r in cv.groupBy("model").agg(
-        F.avg("accuracy").alias("m"), F.stddev_pop("accuracy").alias("s")).collect()}
-    tfidf = FT.TfidfFeatures.fit(train)
-    feats = tfidf.transform(train.select("offer_id", "label", "terms")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    fitted = {}
-    for name in models:
-        fitted[name] = fit(name, feats, "label", max(len(tfidf.terms), 1), settings)
-    feats.unpersist()
+
+    def final_fits():
+        tfidf = FT.TfidfFeatures.fit(train)
+        feats = tfidf.transform(train.select("offer_id", "label", "terms")).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            return tfidf, {m: fit(m, feats, "label", max(len(tfidf.terms), 1), settings)
+                           for m in models}
+        finally:
+            feats.unpersist()
+
+    # The fits on all training rows do not depend on the folds: run them alongside.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        finals = pool.submit(final_fits)
+        cv = training.cross_validate(train, list(models), folds, settings)
+        board = {r["model"]: (r["m"], r["s"]) for r in cv.groupBy("model").agg(
+            F.avg("accuracy").alias("m"), F.stddev_pop("accuracy").alias("s")).collect()}
+        tfidf, fitted = finals.result()
     best = max(models, key=lambda m: (board[m][0], -models.index(m)))
     classifier = RoomClassifier(tfidf, fitted[best])
     held = classifier.classify(test.select("offer_id", text_col, "label"), text_col,
