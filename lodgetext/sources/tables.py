@@ -17,9 +17,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Lazy Parquet scan of one table; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               min_partitions: int | None = None) -> DataFrame:
+    """Lazy Parquet scan of one table; filters and projections reach the scan.
+
+    A table stored as a few large row groups scans as a few tasks, which leaves most cores
+    idle during the per-row text work.  When the scan yields fewer partitions than the
+    cluster has cores, the rows are spread round-robin over that many partitions; large
+    tables already scan as many partitions and are left alone, so no shuffle is added there.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df, min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition to at least ``min_partitions`` (default: the core count),
+    only when the input has fewer partitions than that."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def require_columns(df: DataFrame, *columns: str) -> DataFrame:
