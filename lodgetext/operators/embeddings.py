@@ -75,7 +75,11 @@ def kmeans_assign(model: KMeansModel, points: DataFrame, key: str = "vec_id") ->
 
 
 def _with_blocks(points: DataFrame, n_points: int, block_size: int, key: str) -> tuple[DataFrame, int]:
-    blocks = max(1, math.ceil(n_points / block_size))
+    """Hash points into blocks of at most about ``block_size``; small inputs still get enough
+    blocks for the block pairs to occupy every core."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(n_points / block_size), math.ceil(math.sqrt(cores)))
+    blocks = min(blocks, max(1, n_points))
     b = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int")
     return points.withColumn("_block", b), blocks
 
