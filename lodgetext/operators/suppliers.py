@@ -65,17 +65,50 @@ def drop_excluded_suppliers(offers: DataFrame, agencies: DataFrame,
     return offers.join(excluded, key, "left_anti")
 
 
+# Packing (timestamp, long) into one DECIMAL(38, 0) that orders like the pair: microseconds
+# shifted to be positive times 10^20, plus the key shifted by 2^63.  Spark timestamps span
+# years 1 to 9999 (|micros| < 3e17), so the packed value stays below 10^38.
+_TIME_SHIFT = 10**17
+_KEY_SHIFT = 2**63
+_SCALE = 10**20
+
+
+def _pack(ts: F.Column, key: F.Column) -> F.Column:
+    dec = "decimal(38,0)"
+    return ((F.unix_micros(ts).cast(dec) + F.lit(_TIME_SHIFT).cast(dec)) * F.lit(str(_SCALE)).cast(dec)
+            + key.cast(dec) + F.lit(str(_KEY_SHIFT)).cast(dec))
+
+
+def _unpack(packed: F.Column) -> tuple[F.Column, F.Column]:
+    dec = "decimal(38,0)"
+    scale = F.lit(str(_SCALE)).cast(dec)
+    key = (packed % scale - F.lit(str(_KEY_SHIFT)).cast(dec)).cast("long")
+    micros = (F.floor(packed / scale) - F.lit(_TIME_SHIFT)).cast("long")
+    return F.timestamp_micros(micros), key
+
+
 def dedupe_offers(df: DataFrame,
                   group_cols: tuple[str, ...] = ("id", "id_agencia", "hotel_code", "nombre",
                                                  "source_time"),
                   order_cols: tuple[str, ...] = ("loaded_at", "offer_id")) -> DataFrame:
     """One row per group of re-deliveries: the first load, plus the group's row count.
 
-    Grouping treats nulls as equal.  The kept row is the minimum of a struct ordered by load
-    time then key, an aggregate with map-side combine, so a heavily re-delivered offer costs
-    one partial row per task rather than a sort of all its copies.
+    Grouping treats nulls as equal.  When the row's only other columns are the load time and
+    the key, the first load is the minimum of the two packed into one decimal, which keeps a
+    hash aggregate with map-side combine (a heavily re-delivered offer costs one partial row
+    per task).  Otherwise the minimum of a struct ordered by load time then key is kept.
     """
     rest = [c for c in df.columns if c not in group_cols and c not in order_cols]
+    time_col, key_col = order_cols
+    if not rest and df.schema[key_col].dataType.simpleString() in ("bigint", "int") \
+            and df.schema[time_col].dataType.simpleString() == "timestamp":
+        agg = df.groupBy(*group_cols).agg(
+            F.min(_pack(F.col(time_col), F.col(key_col))).alias("_first"),
+            F.count(F.lit(1)).alias("copies"))
+        ts, key = _unpack(F.col("_first"))
+        firsts = {time_col: ts, key_col: key.cast(df.schema[key_col].dataType)}
+        return agg.select(*[F.col(c) if c in group_cols else firsts[c].alias(c)
+                            for c in df.columns], "copies")
     first = F.min(F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in rest]))
     agg = df.groupBy(*group_cols).agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
     cols = [F.col(c) if c in group_cols else F.col(f"_first.{c}") for c in df.columns]
