@@ -297,9 +297,11 @@ def lsh_neighbours(points: DataFrame, eps: float, key: str = "vec_id", tables: i
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest member id) of every vertex of an undirected edge list.
 
-    Min-label propagation: each round every vertex takes the smallest label among itself
-    and its neighbours.  Each round's labels are checkpointed to the shared checkpoint
-    folder so the lineage stays short; it fails loudly if ``max_rounds`` is not enough.
+    Min-label propagation with pointer jumping: each round every vertex takes the smallest
+    label among itself and its neighbours, then the label of its label, which shortens
+    long chains geometrically.  Each round's labels are checkpointed to the shared
+    checkpoint folder so the lineage stays short; it fails loudly if ``max_rounds`` is not
+    enough.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
@@ -313,6 +315,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             proposals = e.join(labels, e["src"] == labels["v"]).select(
                 F.col("dst").alias("v"), F.col("label"))
             new = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label"))
+            hop = new.select(F.col("v").alias("_l"), F.col("label").alias("_ll"))
+            new = (new.join(hop, new["label"] == hop["_l"], "left")
+                   .select("v", F.least(F.col("label"), F.coalesce("_ll", "label")).alias("label")))
             new = new.checkpoint()
             changed = new.join(labels.withColumnRenamed("label", "old"), "v") \
                 .where(F.col("label") != F.col("old")).limit(1).count()
