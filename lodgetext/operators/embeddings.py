@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgetext.operators.features import unit_hash
+from lodgetext.operators.labelling import fence
 from lodgetext.session import ship_library
 from lodgetext.sources.tables import ensure_checkpoint_dir
 
@@ -47,11 +48,15 @@ def valid_vectors(df: DataFrame, key: str = "vec_id", vec: str = "embedding") ->
                       & (F.abs(x) < F.lit(float("inf"))))
     out = df.where(F.col(vec).isNotNull() & (F.size(vec) == dim) & finite)
     others = [c for c in df.columns if c not in (key, vec)]
-    return out.select(key, F.col(vec).cast("array<double>").alias("vec"), *others)
+    # The fence keeps later vector UDFs (and the filters the optimiser infers from them)
+    # above this validity filter, so they never see a null or malformed vector.
+    return fence(out.select(key, F.col(vec).cast("array<double>").alias("vec"), *others))
 
 
 def as_vector(df: DataFrame, src: str = "vec", out: str = "features") -> DataFrame:
-    return df.withColumn(out, array_to_vector(F.col(src)))
+    """Adds an ML vector column.  The conversion is guarded against null arrays because the
+    optimiser may evaluate it inside filters it pushes below the validity filter."""
+    return df.withColumn(out, F.when(F.col(src).isNotNull(), array_to_vector(F.col(src))))
 
 
 # --- k-means -----------------------------------------------------------------------------------
