@@ -109,3 +109,21 @@ def test_connected_components_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "src long, dst long")
     got = {r["v"]: r["label"] for r in E.connected_components(df, max_rounds=30).collect()}
     assert all(got[i] == 0 for i in range(200)) and got[500] == got[501] == 500
+
+
+def test_kmeans_query_laws_on_table(spark, data_dir):
+    from lodgetext.plans import queries as Q
+
+    tables = os.path.join(data_dir, "sf0.01")
+    t = pq.read_table(os.path.join(tables, "embeddings.parquet")).to_pylist()
+    vec = {r["vec_id"]: np.asarray(r["embedding"], dtype=np.float64) for r in t
+           if r["embedding"] is not None}
+    rows = Q.kmeans(spark, tables, 10).collect()
+    lab = np.array([r["cluster"] for r in rows])
+    x = np.stack([vec[r["vec_id"]] for r in rows])
+    assert set(lab) == set(range(10))
+    means = np.stack([x[lab == c].mean(0) for c in range(10)])
+    d = ((x[:, None] - means[None]) ** 2).sum(-1)
+    own = d[np.arange(len(x)), lab]
+    assert np.all(own <= d.min(1) * (1 + 1e-9) + 1e-12)
+    assert abs(own.sum() - rows[0]["inertia"]) < 1e-6 * own.sum()
