@@ -28,11 +28,24 @@ def build_session(master: str | None = None, app: str = "lodgetext",
     return builder.getOrCreate()
 
 
+def _workers_import_library(spark: SparkSession) -> bool:
+    """True if a Python worker can already import this package (installed or shipped)."""
+
+    def probe(_):
+        import importlib.util
+
+        return importlib.util.find_spec("lodgetext") is not None
+
+    return all(spark.sparkContext.parallelize([0], 1).map(probe).collect())
+
+
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (as ``--py-files`` would).
+    """Make this package importable by Python workers, as ``--py-files`` would.
 
-    Called before any stage that runs Python code on executors.  The package is zipped once
-    per SparkContext and handed to ``addPyFile``, which distributes it to every executor.
+    Called before any stage that runs Python code on executors.  Nothing happens when the
+    workers can already import the package (installed on the cluster or shipped with the
+    application); otherwise it is zipped once per SparkContext on the driver and handed to
+    ``addPyFile``, which distributes it to every executor.
     """
     import os
     import tempfile
@@ -43,6 +56,9 @@ def ship_library(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_lodgetext_shipped", False):
         return
+    if _workers_import_library(spark):
+        sc._lodgetext_shipped = True
+        return
     root = os.path.dirname(os.path.abspath(lodgetext.__file__))
     staging = tempfile.mkdtemp(prefix="lodgetext-pyfiles-")
     archive = os.path.join(staging, "lodgetext.zip")
