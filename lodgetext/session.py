@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution (runtime coalescing of small
-# shuffles, broadcast of sides that turn out small, splitting of skewed join partitions) and
-# Arrow for the few Python stages.
+# shuffles, broadcast of sides that turn out small, splitting of skewed join partitions),
+# Arrow for the few Python stages and an off-heap state store for the streams.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming de-duplication state is keyed by message id and grows with the feed;
+    # RocksDB keeps it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
