@@ -9,6 +9,7 @@ their main table read back from storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,7 +257,9 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_features(spark: SparkSession, tables_dir: str):
-    rows = training.labelled_terms(_offers(spark, tables_dir))
+    # Labels and terms feed several passes (vocabulary, fit, prediction): keep them cached.
+    rows = training.labelled_terms(_offers(spark, tables_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     return train, test
@@ -272,7 +275,8 @@ def _holdout_predictions(spark: SparkSession, tables_dir: str, name: str) -> Dat
 
 def naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes fitted on every row's TF-IDF and rule label, predicting every row."""
-    rows = training.labelled_terms(_offers(spark, tables_dir))
+    rows = training.labelled_terms(_offers(spark, tables_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     tfidf, model = training.fit_on(rows, "naive_bayes")
     pred = training.predict_with(tfidf, model, rows.select("offer_id", "label", "terms"))
     return pred.select("offer_id", "category_id",
