@@ -119,3 +119,16 @@ def test_predict_or_rules_falls_back_to_rules(spark):
 
     df = spark.createDataFrame([("TRIPLE DELUXE",)], "nombre string")
     assert predict_or_rules(df).first()["category_id"] == 7
+
+
+def test_summary_plan_reads_one_column_and_shuffles_once(spark, data_dir):
+    import os
+
+    from lodgetext.plans import queries as Q
+
+    df = Q.category_rate_summary(spark, os.path.join(data_dir, "sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<nombre:string>" in plan
+    assert "Python" not in plan
+    # At most one shuffle on the category, plus the round-robin spread of a small scan.
+    assert plan.count("Exchange hashpartitioning") == 1
