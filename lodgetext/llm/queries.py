@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgetext.llm.exact_dedup import find_exact_copies
+from lodgetext.llm.packing import pack_pieces, token_pieces
+from lodgetext.llm.piece_bpe import decode_documents, encode_documents
 from lodgetext.llm.sharding import shuffle_into_shards
-from lodgetext.sources.tables import ensure_checkpoint_dir, table_path
+from lodgetext.llm.token_counts import count_tokens
+from lodgetext.llm.tokenizers_io import read_tokenizer
+from lodgetext.sources.tables import ensure_checkpoint_dir, new_run_dir, table_path
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,3 +36,37 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_exact_copies(_documents(spark, tables_dir), keep="largest")
     return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept",
                         F.col("digest").alias("text_sha256"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packs all documents into training sequences of 4,096 tokens."""
+    return pack_into_sequences(_documents(spark, tables_dir))
+
+
+def pack_into_sequences(docs: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Places of all token pieces of ``docs`` in sequences of ``capacity`` tokens."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    pieces = token_pieces(docs, read_tokenizer("word_bpe_49k.json"), capacity, end_id=1).select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    # Written once: numbering reads the pieces several times, and encoding is the costly part.
+    return pack_pieces(pieces.checkpoint(), capacity, "doc_id", "piece")
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encodes all documents with the 32k piece model, decodes them again and digests both."""
+    model = read_tokenizer("piece_bpe_32k.model")
+    rows = decode_documents(encode_documents(_documents(spark, tables_dir), model), model)
+    return rows.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of all documents, with those over 512 tokens marked.
+
+    Starts with an empty table of known counts; a lasting one is ``count_tokens``'s parameter.
+    """
+    counts = count_tokens(_documents(spark, tables_dir), read_tokenizer("byte_bpe_50k.json"),
+                          new_run_dir(spark, "token_counts"))
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens",
+                         (F.col("n_tokens") > 512).alias("over_limit"))
