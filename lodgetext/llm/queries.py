@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgetext.llm.exact_dedup import find_exact_copies
+from lodgetext.llm.license_scan import scan_licenses
 from lodgetext.llm.packing import pack_pieces, token_pieces
 from lodgetext.llm.piece_bpe import decode_documents, encode_documents
 from lodgetext.llm.sharding import shuffle_into_shards
+from lodgetext.llm.substring_dedup import remove_repeated_passages
 from lodgetext.llm.token_counts import count_tokens
 from lodgetext.llm.tokenizers_io import read_tokenizer
 from lodgetext.sources.tables import ensure_checkpoint_dir, new_run_dir, table_path
@@ -70,3 +72,21 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                           new_run_dir(spark, "token_counts"))
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens",
                          (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence labels of all documents, with the places of the base phrases."""
+    found = scan_licenses(_documents(spark, tables_dir))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"), F.array_max("base.start").alias("last_word"),
+        joined("base.label").alias("base_labels"),
+        joined(F.concat("base.label", "found.label")).alias("labels"),
+        F.coalesce(F.array_max(F.concat("base.score", "found.score")), F.lit(0.0)).alias("score"), "found")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes passages of 50 words or more that a document with a smaller id already has."""
+    kept = remove_repeated_passages(_documents(spark, tables_dir), length=50)
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
