@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgetext.llm.exact_dedup import find_exact_copies
 from lodgetext.llm.license_scan import scan_licenses
+from lodgetext.llm.near_copies import find_near_copies
 from lodgetext.llm.packing import pack_pieces, token_pieces
 from lodgetext.llm.piece_bpe import decode_documents, encode_documents
 from lodgetext.llm.sharding import shuffle_into_shards
@@ -90,3 +91,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removes passages of 50 words or more that a document with a smaller id already has."""
     kept = remove_repeated_passages(_documents(spark, tables_dir), length=50)
     return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of near copies among all documents: five-word shingles, similarity 0.8 or more."""
+    found = find_near_copies(_documents(spark, tables_dir))
+    return found.select(F.col("id").alias("doc_id"), "copy_of", "class_id", "links")
