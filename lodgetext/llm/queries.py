@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgetext.llm.exact_dedup import find_exact_copies
+from lodgetext.llm.fingerprints import fingerprint_edits
+from lodgetext.llm.language_id import identify_languages, page_evidence, train_language_model
 from lodgetext.llm.license_scan import scan_licenses
 from lodgetext.llm.near_copies import find_near_copies
 from lodgetext.llm.packing import pack_pieces, token_pieces
@@ -97,3 +99,29 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of near copies among all documents: five-word shingles, similarity 0.8 or more."""
     found = find_near_copies(_documents(spark, tables_dir))
     return found.select(F.col("id").alias("doc_id"), "copy_of", "class_id", "links")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winnowed fingerprints of all documents and of half-edited versions of them."""
+    found = fingerprint_edits(_documents(spark, tables_dir))
+    # The hashes in text order; the operator's own columns also hold the positions.
+    text = lambda column: F.array_join(F.transform(column, lambda x: F.hex(F.shiftright(x, 31))), " ")
+    return found.select(
+        F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        text("fingerprint").alias("fingerprint"), text("edited_fingerprint").alias("edited_fingerprint"),
+        "near_edited", "near_next")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages of all documents, from their text, declared language and source."""
+    docs = _documents(spark, tables_dir)
+    found = identify_languages(docs, train_language_model(docs), declared_col="lang", host_col="source")
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages of all web pages, from their text, markup, address suffix and host."""
+    pages = page_evidence(spark.read.parquet(table_path(tables_dir, "pages")))
+    model = train_language_model(_documents(spark, tables_dir))
+    found = identify_languages(pages, model, "page_id", "text", "declared", "host", "site", "suffix")
+    return found.withColumnRenamed("id", "page_id")
