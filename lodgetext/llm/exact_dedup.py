@@ -11,8 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgetext.llm.staging import staged, without
 from lodgetext.session import ship_library
-from lodgetext.sources.tables import ensure_checkpoint_dir
 
 LEADING_CHARACTERS = 32
 
@@ -56,19 +56,16 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     when rows repeat an id) and ``digest`` (SHA-256 of the normalised text).
     Null ids come last; a group has a null ``keep_id`` only if it has no other id.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-    ensure_checkpoint_dir(spark)
+    ship_library(docs.sparkSession)
     id_order = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
     order = ["head", "digest", id_order]
     content = docs.select(F.col(id_col).alias("id"), fold_ascii_case(text_col).alias("content"))
     content = content.select("*", F.substring("content", 1, LEADING_CHARACTERS).alias("head"),
                              F.sha2("content", 256).alias("digest"))
     id_type = content.schema["id"].dataType.simpleString()
-    rows = (content.repartitionByRange(*order).sortWithinPartitions(*order)
-            .select("id", "digest", "content")
-            .mapInArrow(_mark_runs, f"id {id_type}, digest string, part int, run long, first boolean")
-            .checkpoint())
+    rows = staged(content.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .select("id", "digest", "content")
+                  .mapInArrow(_mark_runs, f"id {id_type}, digest string, part int, run long, first boolean"))
 
     by_part = Window.orderBy("part")
     so_far = by_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -84,19 +81,21 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         (F.col("first") & ~(F.col("continues") & (F.col("run") == 0))).alias("kept"))
     best = F.min("id") if keep == "smallest" else F.max("id")
     groups = grouped.groupBy("group").agg(best.alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return grouped.join(groups, "group").select("id", "keep_id", "group_size", "kept", "digest")
+    # Written out, the few real groups meet the rows in a join that can split a large group.
+    groups = staged(groups.where("group_size > 1"))
+    single = F.col("group_size").isNull()
+    return grouped.join(groups, "group", "left").select(
+        "id", F.when(single, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"), "kept", "digest")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` without exact copies: one row of each group of equal texts stays.
+    """The rows of ``docs`` without exact copies: one id of each group of equal texts stays.
 
-    Rows that repeat an id with different texts are told apart by the text's digest.
+    Rows that repeat both an id and its text stay once; rows without an id all stay.
     """
-    kept = find_exact_copies(docs, id_col, text_col, keep).where("kept").select(
-        F.col("id").alias("_id"), F.col("digest").alias("_digest"))
-    tagged = docs.withColumn("_own", F.sha2(fold_ascii_case(text_col), 256))
-    once = Window.partitionBy(id_col, "_own").orderBy(F.lit(1))
-    found = tagged.join(kept, tagged[id_col].eqNullSafe(kept["_id"]) & (tagged["_own"] == kept["_digest"]),
-                        "left_semi")
-    return found.withColumn("_n", F.row_number().over(once)).where("_n = 1").drop("_n", "_own")
+    found = staged(find_exact_copies(docs, id_col, text_col, keep).where("NOT kept"))
+    repeated = not found.where("id = keep_id").isEmpty()
+    rows = docs.dropDuplicates([id_col, text_col]) if repeated else docs
+    return without(rows, found.where("id != keep_id").select("id"), id_col)
