@@ -29,8 +29,9 @@ class LanguageModel:
     log_probability: np.ndarray
 
 
-def _gram_buckets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram buckets of neighbouring texts, GRAM_BUCKETS where there is none, and borders."""
+def _gram_buckets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trigram buckets of neighbouring texts, GRAM_BUCKETS where there is none; where letters
+    stand; and the texts' borders."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     size = int(offsets[-1] - offsets[0])
     data = np.zeros(size + 2, np.uint32)
@@ -43,7 +44,7 @@ def _gram_buckets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     grams[~(letter[:-2] | letter[1:-1] | letter[2:])] = GRAM_BUCKETS
     for k in (1, 2):  # trigrams that reach into the next text
         grams[borders[1:][borders[1:] >= k] - k] = GRAM_BUCKETS
-    return grams, borders
+    return grams, letter[:size], borders
 
 
 def _count_grams(languages: tuple[str, ...]):
@@ -51,7 +52,7 @@ def _count_grams(languages: tuple[str, ...]):
         counts = np.zeros((len(languages), GRAM_BUCKETS + 1), np.int64)
         for batch in batches:
             for some in slices(batch, "text"):
-                grams, borders = _gram_buckets(some.column("text"))
+                grams, _, borders = _gram_buckets(some.column("text"))
                 for k, language in enumerate(some.column("language").to_pylist()):
                     counts[languages.index(language)] += np.bincount(
                         grams[borders[k]:borders[k + 1]], minlength=GRAM_BUCKETS + 1)
@@ -137,17 +138,17 @@ def identify_languages(rows: DataFrame, model: LanguageModel, id_col: str = "doc
         table = shared.value
         for batch in batches:
             for some in slices(batch, "text"):
-                grams, borders = _gram_buckets(some.column("text"))
+                grams, letter, borders = _gram_buckets(some.column("text"))
                 sums = np.concatenate([np.zeros((1, table.shape[1])), np.cumsum(table[grams], axis=0, dtype=np.float64)])
-                counted = np.concatenate([[0], np.cumsum(grams < GRAM_BUCKETS)])
-                n = np.diff(counted[borders])
+                count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[borders])
+                n = count(grams < GRAM_BUCKETS)
                 fit = np.diff(sums[borders], axis=0) * (np.minimum(n, MOST_GRAMS) / np.maximum(n, 1))[:, None]
                 share = np.exp(fit - fit.max(axis=1, keepdims=True))
                 share = np.maximum(share / share.sum(axis=1, keepdims=True), 1e-30)
                 starts = pa.array(np.arange(0, share.size + 1, share.shape[1], dtype=np.int32))
                 kept = some.drop_columns("text")
                 yield pa.RecordBatch.from_arrays(
-                    [*kept.columns, pa.array(n > 0), pa.ListArray.from_arrays(starts, pa.array(share.reshape(-1)))],
+                    [*kept.columns, pa.array(count(letter) > 0), pa.ListArray.from_arrays(starts, pa.array(share.reshape(-1)))],
                     [*kept.schema.names, "letters", "by_text"])
 
     kind = input_rows.schema["id"].dataType.simpleString()

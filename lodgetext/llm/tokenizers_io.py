@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
@@ -81,26 +82,46 @@ class WordEncoder:
 
     If the tokenizer drops white space before it looks for words, no token depends on what
     stands beyond the next space.  Such files encode each string between spaces once and
-    remember its ids (at most ``remembered`` strings); others encode text by text.
+    remember its ids (at most ``remembered`` strings); others encode text by text.  Strings
+    of printable ASCII go straight to the file's BPE model where the steps before it only
+    lower their case.
     """
 
-    def __init__(self, file: TokenizerFile, remembered: int = 600_000):
+    def __init__(self, file: TokenizerFile, remembered: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks share the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(file.content.decode())
+        self.model = self.tokenizer.model
         self.remembered = remembered
         self.known: dict[bytes, bytes] = {}
-        steps = (json.loads(file.content)["pre_tokenizer"] or {}).get("pretokenizers", [])
+        spec = json.loads(file.content)
+        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         first = steps[0] if steps else {}
         pattern = first.get("pattern", {}).get("Regex")
         self.by_word = (first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]
                         and regex.search(pattern, " \t\n\v\f\r") is None)
+        printable = bytes(range(0x21, 0x7F)).decode()
+        lowers = (self.by_word and [s["type"] for s in steps[1:]] == ["ByteLevel"]
+                  and not steps[1]["use_regex"] and not steps[1]["add_prefix_space"]
+                  and self.tokenizer.normalizer.normalize_str(printable) == printable.lower()
+                  and all("<" in t["content"] for t in spec["added_tokens"]))
+        self.simple = re.compile(rb"[!-;=-~]+" if lowers else rb"(?!)").fullmatch
+        self.parts = regex.compile(pattern).findall if lowers else None
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _simple_ids(self, word: bytes) -> bytes:
+        tokenize, out = self.model.tokenize, []
+        for part in self.parts(word.decode().lower()):
+            ids = self.known.get(key := part.encode())
+            if ids is None:
+                ids = self.known[key] = array("I", [t.id for t in tokenize(part)]).tobytes()
+            out.append(ids)
+        return b"".join(out)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_word:
@@ -108,9 +129,15 @@ class WordEncoder:
         words = [t.encode().split() for t in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
-        new = list({w for ws in words for w in ws if w not in self.known})
         known = self.known
-        known.update(zip(new, self._ids([w.decode() for w in new])))
+        rest = []
+        for w in set().union(*words):
+            if w not in known:
+                if self.simple(w):
+                    known[w] = self._simple_ids(w)
+                else:
+                    rest.append(w)
+        known.update(zip(rest, self._ids([w.decode() for w in rest])))
         return [b"".join([known[w] for w in ws]) for ws in words]
 
 
