@@ -62,11 +62,13 @@ def as_vector(df: DataFrame, src: str = "vec", out: str = "features") -> DataFra
 # --- k-means -----------------------------------------------------------------------------------
 
 
-def fit_kmeans(points: DataFrame, k: int, seed: int = 42, max_iter: int = 300) -> KMeansModel:
-    """Euclidean k-means (k-means|| init) run to a fixed point: tol 0 stops only when no
-    centre moves, so the result is a converged Lloyd solution."""
+def fit_kmeans(points: DataFrame, k: int, seed: int = 42) -> KMeansModel:
+    """Euclidean k-means (k-means|| init) until no centre moves, however many passes it takes.
+
+    Each pass lowers the cost, so this ends; the tolerance only covers rounding in the sums.
+    """
     data = as_vector(points)
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
+    return KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-9, featuresCol="features",
                   predictionCol="cluster").fit(data)
 
 
@@ -299,14 +301,13 @@ def lsh_neighbours(points: DataFrame, eps: float, key: str = "vec_id", tables: i
     return found.unionByName(selves).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (smallest member id) of every vertex of an undirected edge list.
 
     Min-label propagation with pointer jumping: each round every vertex takes the smallest
     label among itself and its neighbours, then the label of its label, which shortens
     long chains geometrically.  Each round's labels are checkpointed to the shared
-    checkpoint folder so the lineage stays short; it fails loudly if ``max_rounds`` is not
-    enough.
+    checkpoint folder so the lineage stays short.  Rounds go on until no label changes.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
@@ -316,7 +317,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         edges.select(F.col("dst").alias("v"))).distinct().withColumn("label", F.col("v"))
     labels = labels.checkpoint()
     try:
-        for _ in range(max_rounds):
+        while True:
             proposals = e.join(labels, e["src"] == labels["v"]).select(
                 F.col("dst").alias("v"), F.col("label"))
             new = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label"))
@@ -329,7 +330,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             labels = new
             if changed == 0:
                 return labels
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     finally:
         e.unpersist()
 

@@ -10,9 +10,6 @@ from lodgetext.functions import text as T
 from lodgetext.operators.labelling import with_rule_label
 from lodgetext.taxonomy import ROOMS, Taxonomy
 
-# Exclusion lists larger than this are applied by a join rather than an IN-list filter.
-MAX_INLIST = 10_000
-
 
 def excluded_flag(products: F.Column) -> F.Column:
     """A supplier sells no rooms when its products text omits ROOM or says NO ROOM.
@@ -38,31 +35,11 @@ def agency_offer_counts(offers: DataFrame, agencies: DataFrame,
     )
 
 
-def excluded_agency_ids(agencies: DataFrame, key: str = "id_agencia") -> list[int] | None:
-    """Ids of suppliers that sell no rooms, or None when the list is too long to inline.
-
-    The supplier list is a dimension table; its excluded ids are collected only after a
-    bounded ``limit`` proves the list small, so the driver never receives an unbounded set.
-    """
-    ids = (agencies.where(excluded_flag(F.col("products"))).select(key).distinct()
-           .limit(MAX_INLIST + 1).collect())
-    if len(ids) > MAX_INLIST:
-        return None
-    return [r[0] for r in ids]
-
-
 def drop_excluded_suppliers(offers: DataFrame, agencies: DataFrame,
                             key: str = "id_agencia") -> DataFrame:
-    """Offers of suppliers that sell rooms (or whose products are unknown), unchanged.
-
-    A short exclusion list becomes a NOT IN filter that reaches the Parquet scan; a long one
-    falls back to a left anti join that the optimiser plans by size.
-    """
-    ids = excluded_agency_ids(agencies, key)
-    if ids is not None:
-        return offers.where(~F.col(key).isin(ids)) if ids else offers
+    """Offers of suppliers that sell rooms (or whose products are unknown), unchanged."""
     excluded = agencies.where(excluded_flag(F.col("products"))).select(key)
-    return offers.join(excluded, key, "left_anti")
+    return offers.join(excluded, key, "left_anti").select(offers.columns)
 
 
 # Packing (timestamp, long) into one DECIMAL(38, 0) that orders like the pair: microseconds

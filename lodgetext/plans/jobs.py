@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -21,9 +21,11 @@ from lodgetext.operators import clusters, labelling, metrics, profiling, scoring
 from lodgetext.operators import features as FT
 from lodgetext.operators import training
 from lodgetext.operators.models import MODEL_NAMES, ModelSettings, fit
+from lodgetext.sources.csv_io import read_unkeyed_csv
 from lodgetext.sources.model_store import RoomClassifier
 from lodgetext.sources.sinks import write_and_reload, write_table
-from lodgetext.sources.tables import new_run_dir, read_table, require_columns, work_root
+from lodgetext.sources.tables import (finished_folders, new_run_dir, path_exists, read_table,
+                                      require_columns, work_root)
 from lodgetext.taxonomy import REVIEW_THRESHOLD
 
 
@@ -46,6 +48,15 @@ def label_offers_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return JobResult(run, main, {"labelled": path})
 
 
+def label_unkeyed_csv_job(spark: SparkSession, path: str, out_dir: str | None = None,
+                          text_col: str = "nombre") -> JobResult:
+    """Label a supplier's CSV delivery that has no ids; each row gets its number as id."""
+    rows = read_unkeyed_csv(spark, path, (("id_agencia", "int"), (text_col, "string")), text_col)
+    run = new_run_dir(spark, "label_unkeyed_csv", out_dir)
+    main = write_and_reload(spark, labelling.with_rule_label(rows, text_col), f"{run}/labelled")
+    return JobResult(run, main, {"labelled": f"{run}/labelled"})
+
+
 def profile_offers_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        text_col: str = "nombre") -> JobResult:
     """Profile descriptions: write the profiled rows and the long table of summary figures."""
@@ -171,23 +182,16 @@ def train_room_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
 
-    def final_fits():
-        tfidf = FT.TfidfFeatures.fit(train)
-        feats = tfidf.transform(train.select("offer_id", "label", "terms")).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            return tfidf, {m: fit(m, feats, "label", max(len(tfidf.terms), 1), settings)
-                           for m in models}
-        finally:
-            feats.unpersist()
-
-    # The fits on all training rows do not depend on the folds: run them alongside.
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        finals = pool.submit(final_fits)
-        cv = training.cross_validate(train, list(models), folds, settings)
-        board = {r["model"]: (r["m"], r["s"]) for r in cv.groupBy("model").agg(
-            F.avg("accuracy").alias("m"), F.stddev_pop("accuracy").alias("s")).collect()}
-        tfidf, fitted = finals.result()
+    cv = training.cross_validate(train, list(models), folds, settings)
+    board = {r["model"]: (r["m"], r["s"]) for r in cv.groupBy("model").agg(
+        F.avg("accuracy").alias("m"), F.stddev_pop("accuracy").alias("s")).collect()}
+    # One after the other and after the folds, so that each time is that of a fit alone.
+    tfidf = FT.TfidfFeatures.fit(train)
+    feats = tfidf.transform(train.select("offer_id", "label", "terms")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    feats.count()
+    fitted = {m: fit(m, feats, "label", max(len(tfidf.terms), 1), settings) for m in models}
+    feats.unpersist()
     best = max(models, key=lambda m: (board[m][0], -models.index(m)))
     classifier = RoomClassifier(tfidf, fitted[best])
     held = classifier.classify(test.select("offer_id", text_col, "label"), text_col,
@@ -222,33 +226,48 @@ def train_room_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str
     return JobResult(run, main, out, {"selected": best, "holdout_accuracy": holdout_acc})
 
 
-def saved_model_path(spark: SparkSession, tables_dir: str, train_if_missing: bool = True) -> str:
-    """Path of the latest classifier trained on these tables, training one if none exists."""
+def saved_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the latest classifier trained on these tables.
+
+    If there is none, one is trained: a single family, since no comparison was asked for.
+    """
     marker = _latest_model_marker(spark, tables_dir)
-    try:
-        lines = [r[0] for r in spark.read.text(f"{marker}/*").collect()]
-    except Exception:
-        lines = []
-    if lines:
-        return max(lines).split("\t", 1)[1]
-    if not train_if_missing:
-        raise FileNotFoundError(f"no trained classifier under {marker}")
-    return train_room_classifier_job(spark, tables_dir).outputs["model"]
+    if path_exists(spark, marker):
+        return max(r[0] for r in spark.read.text(f"{marker}/*").collect()).split("\t", 1)[1]
+    return train_room_classifier_job(spark, tables_dir, models=("linear_svm",)).outputs["model"]
 
 
 def score_offers_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                      out_dir: str | None = None, threshold: float = REVIEW_THRESHOLD,
-                     text_col: str = "nombre") -> JobResult:
-    """Score every description with a saved classifier; write scored rows and review queue."""
+                     text_col: str = "nombre", resume: str | None = None,
+                     files_per_slice: int = 1000) -> JobResult:
+    """Score every description with a saved classifier; write scored rows and review queue.
+
+    The input files are scored in slices.  To go on after a stop, pass the stopped run's
+    folder as ``resume``: slices that were finished stay, and the others are written to new
+    folders, so no row is lost or repeated.
+    """
     offers = require_columns(read_table(spark, tables_dir, "room_offers"), text_col)
     classifier = RoomClassifier.load(spark, model_path or saved_model_path(spark, tables_dir))
-    run = new_run_dir(spark, "score_offers", out_dir)
-    scored_path, queue_path = f"{run}/scored", f"{run}/review_queue"
-    rows = classifier.classify(offers.select("offer_id", "id", text_col), text_col).select(
-        "offer_id", "id", text_col, "category_id", "category", "confidence")
-    main = write_and_reload(spark, rows, scored_path)
+    run = resume or new_run_dir(spark, "score_offers", out_dir)
+    files = sorted(offers.inputFiles())
+    slices = [files[k:k + files_per_slice] for k in range(0, len(files), files_per_slice)]
+    finished = []
+    for number, some in enumerate(slices):
+        name = hashlib.sha1("\n".join(some).encode()).hexdigest()[:16]
+        done = finished_folders(spark, f"{run}/scored/{name}-*")
+        if not done:
+            part = offers if len(slices) == 1 else spark.read.parquet(*some)
+            rows = classifier.classify(part.select("offer_id", "id", text_col), text_col).select(
+                "offer_id", "id", text_col, "category_id", "category", "confidence")
+            done = [f"{run}/scored/{name}-{uuid.uuid4().hex[:8]}"]
+            write_table(rows, done[0])
+        finished.append(done[0])
+    main = spark.read.parquet(*finished)
+    queue_path = f"{run}/review_queue-{uuid.uuid4().hex[:8]}"
     write_table(scoring.review_queue(main, threshold), queue_path)
-    return JobResult(run, main, {"scored": scored_path, "review_queue": queue_path})
+    return JobResult(run, main, {"scored": f"{run}/scored", "review_queue": queue_path},
+                     {"slices": len(slices)})
 
 
 def audit_offers_model_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,

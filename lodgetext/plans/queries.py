@@ -18,7 +18,7 @@ from lodgetext.operators import (clusters, embeddings, features, labelling, metr
                                  scoring, suppliers, training)
 from lodgetext.plans import discovery, jobs
 from lodgetext.sources.model_store import RoomClassifier
-from lodgetext.sources.tables import new_run_dir, read_table
+from lodgetext.sources.tables import new_run_dir, read_table, table_path
 from lodgetext.streaming import feed
 from lodgetext.taxonomy import LEGACY_ROOMS
 
@@ -159,7 +159,8 @@ def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.audit_errors(metrics.audit_with_rules(_audited(spark, tables_dir)))
+    """The wrong rows that the rule audit writes."""
+    return spark.read.parquet(jobs.audit_offers_rules_job(spark, tables_dir).outputs["wrong"])
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,34 +384,31 @@ def discover_categories_dbscan(spark: SparkSession, tables_dir: str) -> DataFram
 
 # --- Change feed (Structured Streaming) -------------------------------------------------------
 
-FEED_FILE = "offer_feed.parquet"
-
-
 def _feed_paths(spark: SparkSession, job: str) -> feed.FeedPaths:
     return feed.FeedPaths(new_run_dir(spark, job))
 
 
 def stream_label_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _feed_paths(spark, "stream_label_feed")
-    feed.label_feed(feed.read_feed(spark, tables_dir, FEED_FILE), paths)
+    feed.label_feed(feed.read_feed(spark, table_path(tables_dir, "offer_feed")), paths)
     return feed.read_labelled(spark, paths)
 
 
 def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _feed_paths(spark, "stream_category_counts")
-    feed.count_feed(feed.read_feed(spark, tables_dir, FEED_FILE), paths)
+    feed.count_feed(feed.read_feed(spark, table_path(tables_dir, "offer_feed")), paths)
     return feed.read_counts(spark, paths)
 
 
 def stream_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _feed_paths(spark, "stream_catalog_upsert")
     offers = _offers(spark, tables_dir)
-    feed.upsert_feed(feed.read_feed(spark, tables_dir, FEED_FILE), offers, paths)
-    return feed.read_catalog(spark, offers, paths)
+    feed.upsert_feed(feed.read_feed(spark, table_path(tables_dir, "offer_feed")), offers, paths)
+    return feed.read_catalog(spark, paths)
 
 
 def stream_score_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     classifier = RoomClassifier.load(spark, jobs.saved_model_path(spark, tables_dir))
     paths = _feed_paths(spark, "stream_score_feed")
-    feed.score_feed(feed.read_feed(spark, tables_dir, FEED_FILE), classifier, paths)
+    feed.score_feed(feed.read_feed(spark, table_path(tables_dir, "offer_feed")), classifier, paths)
     return feed.read_scored(spark, paths)

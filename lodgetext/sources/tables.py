@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import time
 import uuid
 
@@ -17,26 +18,38 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str,
-               min_partitions: int | None = None) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazy Parquet scan of one table; filters and projections reach the scan.
 
-    A table stored as a few large row groups scans as a few tasks, which leaves most cores
-    idle during the per-row text work.  When the scan yields fewer partitions than the
-    cluster has cores, the rows are spread round-robin over that many partitions; large
-    tables already scan as many partitions and are left alone, so no shuffle is added there.
+    A small table stored as one large row group scans as one task.  Sessions that read such
+    tables can set ``lodgetext.minScanPartitions``; its rows are then dealt out to that many
+    tasks, which costs a shuffle.  By default nothing is shuffled.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df, min_partitions)
+    least = int(spark.conf.get("lodgetext.minScanPartitions", "0"))
+    return df.repartition(least) if 0 < df.rdd.getNumPartitions() < least else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition to at least ``min_partitions`` (default: the core count),
-    only when the input has fewer partitions than that."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that the path names."""
+    files, where = _file_system(spark, path)
+    return files.exists(where)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, where = _file_system(spark, path)
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching the pattern whose write was completed."""
+    files, where = _file_system(spark, f"{pattern}/_SUCCESS")
+    return sorted(str(found.getPath().getParent()) for found in files.globStatus(where) or [])
 
 
 def require_columns(df: DataFrame, *columns: str) -> DataFrame:
@@ -48,15 +61,15 @@ def require_columns(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs and lineage cuts.
+    """Shared folder for job outputs and lineage cuts: the session's ``spark.checkpoint.dir``.
 
-    Uses the cluster's checkpoint folder (``spark.checkpoint.dir``); when the session names
-    none, falls back to the warehouse folder, which a cluster also keeps on shared storage.
+    Without that setting, local sessions use their warehouse folder.  On a cluster, executors
+    would write to disks of their own, so the setting is required there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_lodgetext")
     return root.rstrip("/")
 

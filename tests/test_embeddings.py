@@ -107,7 +107,7 @@ def test_connected_components_on_a_long_chain(spark):
     # A made-up path 0-1-2-...-199 plus a separate pair 500-501.
     edges = [(i, i + 1) for i in range(199)] + [(500, 501)]
     df = spark.createDataFrame(edges, "src long, dst long")
-    got = {r["v"]: r["label"] for r in E.connected_components(df, max_rounds=30).collect()}
+    got = {r["v"]: r["label"] for r in E.connected_components(df).collect()}
     assert all(got[i] == 0 for i in range(200)) and got[500] == got[501] == 500
 
 

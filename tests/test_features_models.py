@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lodgetext.operators import features as FT
 from lodgetext.operators import training
-from lodgetext.operators.models import FittedModel
+from lodgetext.operators.linear import LOSSES, SparseRows, fit_linear
+from lodgetext.operators.models import MODEL_NAMES, PROBABILISTIC, FittedModel, ModelSettings
 
 # Made-up short descriptions with rule-like labels.
 TEXTS = [
@@ -79,7 +80,7 @@ def test_naive_bayes_matches_formula(spark, rows):
         assert abs(pred[oid]["confidence"] - p[i].max()) < 1e-9
 
 
-@pytest.mark.parametrize("name", ["naive_bayes", "passive_aggressive", "logistic_regression"])
+@pytest.mark.parametrize("name", MODEL_NAMES)
 def test_model_predicts_same_after_reload(spark, rows, name):
     tfidf, model = training.fit_on(rows, name)
     before = training.predict_with(tfidf, model, rows).orderBy("offer_id").collect()
@@ -108,3 +109,56 @@ def test_split_is_stable_and_near_share(spark):
     a = FT.with_split(df).where(F.col("split") == "test").count()
     b = FT.with_split(df.repartition(13)).where(F.col("split") == "test").count()
     assert a == b and abs(a / 20000 - 0.3) <= 3 * math.sqrt(0.21 / 20000)
+
+
+@pytest.mark.parametrize("name", MODEL_NAMES)
+def test_single_class_is_certain(spark, rows, name):
+    _, model = fitted = training.fit_on(rows.withColumn("label", F.lit(3)), name)
+    found = training.predict_with(*fitted, rows).collect()
+    assert {r["category_id"] for r in found} == {3}
+    assert all(r["confidence"] == 1.0 if name in PROBABILISTIC else r["confidence"] > 0.7 for r in found)
+
+
+def test_forest_is_the_same_for_any_partitioning(spark, rows):
+    settings = ModelSettings(rf_trees=10)
+    found = []
+    for parts in (1, 5):
+        fitted = training.fit_on(rows.repartition(parts), "random_forest", settings)
+        found.append({r["offer_id"]: (r["category_id"], r["confidence"])
+                      for r in training.predict_with(*fitted, rows).collect()})
+    assert found[0] == found[1]
+
+
+def _random_rows(seed: int = 1):
+    pick = np.random.default_rng(seed)
+    dense = pick.normal(size=(60, 5)) * (pick.random((60, 5)) < 0.6)
+    dense[7] = 0
+    starts = np.concatenate([[0], np.cumsum((dense != 0).sum(1))])
+    rows = SparseRows(starts, np.nonzero(dense)[1], dense[dense != 0], 5)
+    return dense, rows, (dense[:, 0] > 0).astype(int) + (dense[:, 1] > 0.3)
+
+
+def test_squared_hinge_matches_newtons_method():
+    """Each class's weights solve the normal equations of the rows that are short of the margin."""
+    dense, rows, labels = _random_rows()
+    weights, intercepts, _ = fit_linear("linear_svm", rows, labels, np.ones(60), 3, 1.0, 1.0, 1e-9, 5000)
+    x = np.hstack([dense, np.ones((60, 1))])
+    for k in range(3):
+        y, solution = np.where(labels == k, 1.0, -1.0), np.zeros(6)
+        for _ in range(200):
+            short = y * (x @ solution) < 1
+            system = 2 * x[short].T @ x[short] + np.diag([1.0] * 5 + [1e-12])
+            solution = 0.5 * solution + 0.5 * np.linalg.solve(system, 2 * x[short].T @ y[short])
+        assert np.allclose([*weights[k], intercepts[k]], solution, atol=1e-4)
+
+
+@pytest.mark.parametrize("name", LOSSES)
+def test_slopes_match_differences(name):
+    dense, rows, labels = _random_rows(2)
+    truth, pick = np.eye(3)[labels], np.random.default_rng(3)
+    margins, change = pick.normal(size=(60, 3)), pick.normal(size=(60, 3)) * 1e-6
+    low, high = LOSSES[name](margins - change, truth)[0], LOSSES[name](margins + change, truth)[0]
+    assert np.allclose(high - low, 2 * (LOSSES[name](margins, truth)[1] * change).sum(1), atol=1e-9)
+    matrix = pick.normal(size=(5, 3))
+    assert np.allclose(rows.times(matrix), dense @ matrix)
+    assert np.allclose(rows.transposed_times(margins), dense.T @ margins)
