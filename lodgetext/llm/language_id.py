@@ -139,10 +139,12 @@ def identify_languages(rows: DataFrame, model: LanguageModel, id_col: str = "doc
         for batch in batches:
             for some in slices(batch, "text"):
                 grams, letter, borders = _gram_buckets(some.column("text"))
-                sums = np.concatenate([np.zeros((1, table.shape[1])), np.cumsum(table[grams], axis=0, dtype=np.float64)])
+                sums, filled = np.zeros((len(some), table.shape[1])), np.diff(borders) > 0
+                if filled.any():
+                    sums[filled] = np.add.reduceat(table[grams], borders[:-1][filled], axis=0, dtype=np.float64)
                 count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[borders])
                 n = count(grams < GRAM_BUCKETS)
-                fit = np.diff(sums[borders], axis=0) * (np.minimum(n, MOST_GRAMS) / np.maximum(n, 1))[:, None]
+                fit = sums * (np.minimum(n, MOST_GRAMS) / np.maximum(n, 1))[:, None]
                 share = np.exp(fit - fit.max(axis=1, keepdims=True))
                 share = np.maximum(share / share.sum(axis=1, keepdims=True), 1e-30)
                 starts = pa.array(np.arange(0, share.size + 1, share.shape[1], dtype=np.int32))

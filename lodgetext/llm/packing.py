@@ -39,8 +39,8 @@ def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_i
             for at in range(0, len(batch), 256):  # bounds the ids held at once
                 some = batch.slice(at, 256)
                 out: list[tuple] = []
-                for key, ids in zip(some.column("id").to_pylist(), encoder.encode(some.column("text").to_pylist())):
-                    ids += end
+                for key, text in zip(some.column("id").to_pylist(), some.column("text")):
+                    ids = encoder.encode(text.as_py()) + end
                     out += [(key, k, k * capacity, len(part := ids[4 * k * capacity:4 * (k + 1) * capacity]) // 4, part)
                             for k in range(-(-len(ids) // (4 * capacity)))]
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (

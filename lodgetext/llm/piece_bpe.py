@@ -17,7 +17,7 @@ from lodgetext.llm.tokenizers_io import TokenizerFile
 from lodgetext.session import ship_library
 
 SPACE = "▁"
-MAX_REMEMBERED = 300_000  # encoded units and tested pairs that one Python worker keeps
+REMEMBERED = 300_000  # encoded units, and tested pairs, that one Python worker keeps
 
 
 class PieceEncoder:
@@ -48,8 +48,8 @@ class PieceEncoder:
         for i in normal:
             self.automaton.add_word(self.piece[i], (len(self.piece[i]), i))
         self.automaton.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.units: dict[str, bytes] = {}
+        self.go_together = lru_cache(REMEMBERED)(self._go_together)
+        self.unit_ids = lru_cache(REMEMBERED)(self._unit_ids)
         # Line ends are no pieces in most models; units then end there too and repeat more.
         lines = "" if "\n" in self.score else "\n"
         self.split = re.compile(f"{SPACE}*[^{SPACE}{lines}]+|{SPACE}+" + (f"|{lines}" if lines else "")).findall
@@ -69,15 +69,10 @@ class PieceEncoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def go_together(self, left: int, right: int) -> bool:
+    def _go_together(self, left: int, right: int) -> bool:
         """True if BPE leaves ``left`` and ``right`` side by side; ``left`` -1 is a border."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= MAX_REMEMBERED:
-                self.pairs.clear()
-            tokens = [self.piece[i] for i in (left, right) if i >= 0]
-            known = self.pairs[left, right] = self.merged("".join(tokens)) == tokens
-        return known
+        tokens = [self.piece[i] for i in (left, right) if i >= 0]
+        return self.merged("".join(tokens)) == tokens
 
     def encode_unit(self, unit: str) -> list[int]:
         last: list[tuple[int, int] | None] = [None] * (len(unit) + 1)
@@ -101,19 +96,13 @@ class PieceEncoder:
                 ids += [self.byte[b] for b in reversed(unit[at].encode())]
         return ids[::-1]
 
+    def _unit_ids(self, unit: str) -> bytes:
+        return np.array(self.encode_unit(unit), np.int32).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without begin or end id, as 32-bit integers."""
-        known, parts = self.units, []
-        if len(known) >= MAX_REMEMBERED:
-            known.clear()
-        for unit in self.split(SPACE + text.replace(" ", SPACE)) if text else ():
-            ids = known.get(unit)
-            if ids is None:
-                ids = np.array(self.encode_unit(unit), np.int32).tobytes()
-                if len(unit) <= 64 and len(known) < 2 * MAX_REMEMBERED:
-                    known[unit] = ids
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), np.int32)
+        units = self.split(SPACE + text.replace(" ", SPACE)) if text else ()
+        return np.frombuffer(b"".join(map(self.unit_ids, units)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids; ids that no text encodes to are left to the library."""

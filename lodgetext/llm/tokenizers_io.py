@@ -81,64 +81,53 @@ class WordEncoder:
     """Token ids of texts by a ``tokenizers`` file, without added special tokens.
 
     If the tokenizer drops white space before it looks for words, no token depends on what
-    stands beyond the next space.  Such files encode each string between spaces once and
-    remember its ids (at most ``remembered`` strings); others encode text by text.  Strings
-    of printable ASCII go straight to the file's BPE model where the steps before it only
-    lower their case.
+    stands beyond the next space.  Such files encode string by string between spaces, and
+    the last ``remembered`` strings are not encoded again; others encode text by text.
+    Strings of printable Latin characters are cut into words here, which repeat more often,
+    and go straight to the file's BPE model, where the steps before it only lower their case.
     """
 
-    def __init__(self, file: TokenizerFile, remembered: int = 800_000):
+    def __init__(self, file: TokenizerFile, remembered: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks share the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(file.content.decode())
         self.model = self.tokenizer.model
-        self.remembered = remembered
-        self.known: dict[bytes, bytes] = {}
         spec = json.loads(file.content)
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         first = steps[0] if steps else {}
         pattern = first.get("pattern", {}).get("Regex")
         self.by_word = (first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]
                         and regex.search(pattern, " \t\n\v\f\r") is None)
-        printable = bytes(range(0x21, 0x7F)).decode()
+        latin = "".join(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x250)]))
         lowers = (self.by_word and [s["type"] for s in steps[1:]] == ["ByteLevel"]
                   and not steps[1]["use_regex"] and not steps[1]["add_prefix_space"]
-                  and self.tokenizer.normalizer.normalize_str(printable) == printable.lower()
+                  and self.tokenizer.normalizer.normalize_str(latin) == latin.lower()
                   and all("<" in t["content"] for t in spec["added_tokens"]))
-        self.simple = re.compile(rb"[!-;=-~]+" if lowers else rb"(?!)").fullmatch
+        # Without "<", with which all added tokens begin.
+        self.simple = re.compile("[!-;=-~\u00a1-\u00ac\u00ae-\u024f]+" if lowers else "(?!)").fullmatch
+        self.stand_in = {byte: char for char, byte in byte_alphabet().items()}
         self.parts = regex.compile(pattern).findall if lowers else None
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def _simple_ids(self, word: bytes) -> bytes:
-        tokenize, out = self.model.tokenize, []
-        for part in self.parts(word.decode().lower()):
-            ids = self.known.get(key := part.encode())
-            if ids is None:
-                ids = self.known[key] = array("I", [t.id for t in tokenize(part)]).tobytes()
-            out.append(ids)
-        return b"".join(out)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
-            return self._ids(texts)
-        words = [t.encode().split() for t in texts]
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        known = self.known
-        rest = []
-        for w in set().union(*words):
-            if w not in known:
-                if self.simple(w):
-                    known[w] = self._simple_ids(w)
-                else:
-                    rest.append(w)
-        known.update(zip(rest, self._ids([w.decode() for w in rest])))
-        return [b"".join([known[w] for w in ws]) for ws in words]
+        self.word_ids = lru_cache(remembered * 5 // 8)(self._word_ids)
+        self.string_ids = lru_cache(remembered * 3 // 8)(self._string_ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        if not word.isascii():
+            word = "".join([self.stand_in[byte] for byte in word.encode()])
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+    def _string_ids(self, string: bytes) -> bytes:
+        text = string.decode()
+        if self.simple(text):
+            return b"".join(map(self.word_ids, self.parts(text.lower())))
+        return self._text_ids(text)
+
+    def _text_ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self.string_ids, text.encode().split())) if self.by_word else self._text_ids(text)
 
 
 @lru_cache(maxsize=2)

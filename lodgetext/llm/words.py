@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 _SEPARATOR = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LONGEST = 1 << 16
 
