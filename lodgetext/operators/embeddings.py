@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import BucketedRandomProjectionLSH, PCA, StandardScaler
+from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -283,22 +283,47 @@ def exact_neighbours(points: DataFrame, eps: float, key: str = "vec_id",
         _neighbour_pairs(eps, key), "src long, dst long")
 
 
-def lsh_neighbours(points: DataFrame, eps: float, key: str = "vec_id", tables: int = 8,
-                   bucket_length: float | None = None, seed: int = 42) -> DataFrame:
-    """Pairs (src, dst) within eps found through random-projection LSH buckets.
+def lsh_candidates(points: DataFrame, eps: float, key: str = "vec_id", tables: int = 12,
+                   projections: int = 6, seed: int = 42) -> DataFrame:
+    """Pairs (src < dst) of points that share a bucket in at least one hash table.
 
-    Only points sharing a bucket in some hash table are compared, so the work grows with
-    the candidate pairs, not with all pairs; a few true neighbours may be missed.
+    A bucket is a cell of a grid over ``projections`` random directions, twice ``eps`` wide.
+    Points much closer than ``eps`` share one almost surely; distant ones rarely do, and
+    the more directions, the more rarely.
     """
-    data = as_vector(points.select(key, "vec"))
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="_hashes",
-                                      bucketLength=bucket_length or eps * 2.0,
-                                      numHashTables=tables, seed=seed).fit(data)
-    pairs = lsh.approxSimilarityJoin(data, data, eps, distCol="_d")
-    found = pairs.select(F.col(f"datasetA.{key}").alias("src"),
-                         F.col(f"datasetB.{key}").alias("dst"))
-    selves = points.select(F.col(key).alias("src"), F.col(key).alias("dst"))
-    return found.unionByName(selves).distinct()
+    ship_library(points.sparkSession)
+
+    def hashed(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            vectors = _stack(pdf["vec"])
+            pick = np.random.default_rng(seed)
+            directions = pick.normal(size=(vectors.shape[1], tables * projections))
+            cells = np.floor(vectors @ directions / (2 * eps) + pick.random(tables * projections)).astype(np.int64)
+            names = cells.reshape(len(pdf), tables, projections)
+            yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), tables),
+                                "_table": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
+                                "_cell": list(names.reshape(-1, projections))})
+
+    cells = points.select(key, "vec").mapInPandas(hashed, f"{key} long, _table int, _cell array<long>")
+    left, right = cells.withColumnRenamed(key, "src"), cells.withColumnRenamed(key, "dst")
+    return left.join(right, ["_table", "_cell"]).where("src < dst").select("src", "dst").distinct()
+
+
+def lsh_neighbours(points: DataFrame, eps: float, key: str = "vec_id", **options) -> DataFrame:
+    """Ordered pairs (src, dst) within eps, self pairs included, found among ``lsh_candidates``.
+
+    The work grows with the candidate pairs, not with all pairs; some neighbours near the
+    limit of ``eps`` may be missed.
+    """
+    vectors = points.select(key, "vec")
+    pairs = (lsh_candidates(points, eps, key, **options)
+             .join(vectors.toDF("src", "_a"), "src").join(vectors.toDF("dst", "_b"), "dst"))
+    squares = F.aggregate(F.zip_with("_a", "_b", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda t, x: t + x)
+    near = pairs.where(F.sqrt(squares) <= eps).select("src", "dst")
+    selves = vectors.select(F.col(key).alias("src"), F.col(key).alias("dst"))
+    return near.unionByName(near.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).unionByName(selves)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

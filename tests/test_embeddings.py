@@ -127,3 +127,17 @@ def test_kmeans_query_laws_on_table(spark, data_dir):
     own = d[np.arange(len(x)), lab]
     assert np.all(own <= d.min(1) * (1 + 1e-9) + 1e-12)
     assert abs(own.sum() - rows[0]["inertia"]) < 1e-6 * own.sum()
+
+
+def test_approximate_dbscan_compares_few_pairs_and_agrees(spark):
+    """Made-up clusters of directions, well apart from each other."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(20, 16))
+    x = np.repeat(centres / np.linalg.norm(centres, axis=1, keepdims=True), 15, axis=0)
+    pts = _points(spark, x + rng.normal(scale=0.02, size=x.shape)).select("vec_id", "vec")
+    assert E.lsh_candidates(pts, 0.25).count() < 0.2 * 300 * 299 / 2
+    exact = {r["vec_id"]: r["cluster"] for r in E.dbscan(pts, 0.25, 5).collect()}
+    found = {r["vec_id"]: r["cluster"] for r in
+             E.dbscan(pts, 0.25, 5, neighbours=E.lsh_neighbours(pts, 0.25)).collect()}
+    assert len(set(exact.values())) > 10
+    assert np.mean([found[k] == exact[k] for k in exact]) > 0.95
