@@ -183,7 +183,8 @@ def approx_distinct_texts(df: DataFrame, group_col: str = "id_agencia",
     the row count and merges map-side, so the shuffle carries sketches, not texts.  In its
     list and set modes it counts small cardinalities exactly.
     """
-    norm = T.normalize(F.col(text_col))
+    # Sketches skip empty strings, so every text gets a first character.
+    norm = F.concat(F.lit("="), T.normalize(F.col(text_col)))
     return df.groupBy(group_col).agg(
         F.count(F.lit(1)).alias("rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg(norm, lg_k)).cast("double").alias("approx_texts"),
