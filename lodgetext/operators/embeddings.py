@@ -346,6 +346,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             proposals = e.join(labels, e["src"] == labels["v"]).select(
                 F.col("dst").alias("v"), F.col("label"))
             new = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label"))
+            new = new.checkpoint()  # a join of stored rows can split the label of a large component
             hop = new.select(F.col("v").alias("_l"), F.col("label").alias("_ll"))
             new = (new.join(hop, new["label"] == hop["_l"], "left")
                    .select("v", F.least(F.col("label"), F.coalesce("_ll", "label")).alias("label")))

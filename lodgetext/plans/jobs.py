@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgetext.functions import rules as R
-from lodgetext.operators import clusters, labelling, metrics, profiling, scoring, suppliers
+from lodgetext.operators import clusters, labelling, metrics, profiling, reviews, scoring, suppliers
 from lodgetext.operators import features as FT
 from lodgetext.operators import training
 from lodgetext.operators.models import MODEL_NAMES, ModelSettings, fit
@@ -162,6 +162,65 @@ def _latest_model_marker(spark: SparkSession, tables_dir: str) -> str:
     return f"{work_root(spark)}/models/room_classifier-{key}"
 
 
+def _compare_models(train: DataFrame, key: str, models: tuple[str, ...], folds: int,
+                    settings: ModelSettings | None):
+    """Cross-validates the families, then fits each to all training rows.
+
+    Returns mean and deviation of the accuracy per family, the best family (the earlier one
+    on ties), the features and the fitted models.
+    """
+    cv = training.cross_validate(train, list(models), folds, settings, key=key)
+    board = {r["model"]: (r["m"], r["s"]) for r in cv.groupBy("model").agg(
+        F.avg("accuracy").alias("m"), F.stddev_pop("accuracy").alias("s")).collect()}
+    # One after the other and after the folds, so that each time is that of a fit alone.
+    tfidf = FT.TfidfFeatures.fit(train)
+    feats = tfidf.transform(train.select(key, "label", "terms")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    feats.count()
+    fitted = {m: fit(m, feats, "label", max(len(tfidf.terms), 1), settings, key=key) for m in models}
+    feats.unpersist()
+    return board, max(models, key=lambda m: (board[m][0], -models.index(m))), tfidf, fitted
+
+
+def _leaderboard(spark: SparkSession, board: dict, best: str, fitted: dict, holdout: float | None) -> DataFrame:
+    rows = [(m, float(board[m][0]), float(board[m][1]), float(fitted[m].train_time), m == best,
+             float(holdout) if m == best and holdout is not None else None) for m in fitted]
+    return spark.createDataFrame(rows, "model string, cv_accuracy double, cv_std double, train_time double, "
+                                       "selected boolean, holdout_accuracy double")
+
+
+def train_on_reviews_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         models: tuple[str, ...] = MODEL_NAMES, settings: ModelSettings | None = None,
+                         folds: int = 5) -> JobResult:
+    """Learn reviewers' categories of distinct texts, and compare model and rules on held-out texts.
+
+    Writes the predictions, the leaderboard, accuracy and macro F1 of both on the held-out
+    texts, and the selected model.
+    """
+    run = new_run_dir(spark, "train_on_reviews", out_dir)
+    agreed = reviews.agreed_texts(reviews.text_votes(read_table(spark, tables_dir, "audited_offers")))
+    rows = FT.with_split(agreed.select("norm_text", F.col("category_id").alias("label")), "norm_text")
+    rows = FT.with_terms(rows, "norm_text").persist(StorageLevel.MEMORY_AND_DISK)
+    board, best, tfidf, fitted = _compare_models(rows.where("split = 'train'"), "norm_text", models, folds, settings)
+    classifier = RoomClassifier(tfidf, fitted[best])
+    classifier.save(spark, f"{run}/model")
+    found = classifier.classify(rows.select("norm_text", "label", "split"), "norm_text").withColumnRenamed(
+        "category_id", "model_id").drop("category")
+    found = labelling.with_rule_label(found, "norm_text", id_col="rule_id", name_col=None)
+    main = write_and_reload(spark, found.select(
+        "norm_text", F.col("label").alias("category_id"), (F.col("split") == "test").alias("held_out"),
+        "model_id", "rule_id"), f"{run}/predictions")
+    rows.unpersist()
+    held = main.where("held_out")
+    quality = [metrics.classification_report(metrics.pair_counts(held, "category_id", f"{by}_id").withColumnsRenamed(
+        {"category_id": "truth", f"{by}_id": "pred"})).withColumn("predictor", F.lit(by)) for by in ("model", "rule")]
+    write_table(quality[0].unionByName(quality[1]), f"{run}/quality", 1)
+    holdout = held.agg(F.avg((F.col("model_id") == F.col("category_id")).cast("double"))).first()[0]
+    write_table(_leaderboard(spark, board, best, fitted, holdout), f"{run}/leaderboard", 1)
+    return JobResult(run, main, {k: f"{run}/{k}" for k in ("predictions", "quality", "leaderboard", "model")},
+                     {"selected": best, "holdout_accuracy": holdout})
+
+
 def train_room_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               models: tuple[str, ...] = MODEL_NAMES,
                               settings: ModelSettings | None = None, folds: int = 5,
@@ -182,17 +241,7 @@ def train_room_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
 
-    cv = training.cross_validate(train, list(models), folds, settings)
-    board = {r["model"]: (r["m"], r["s"]) for r in cv.groupBy("model").agg(
-        F.avg("accuracy").alias("m"), F.stddev_pop("accuracy").alias("s")).collect()}
-    # One after the other and after the folds, so that each time is that of a fit alone.
-    tfidf = FT.TfidfFeatures.fit(train)
-    feats = tfidf.transform(train.select("offer_id", "label", "terms")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    feats.count()
-    fitted = {m: fit(m, feats, "label", max(len(tfidf.terms), 1), settings) for m in models}
-    feats.unpersist()
-    best = max(models, key=lambda m: (board[m][0], -models.index(m)))
+    board, best, tfidf, fitted = _compare_models(train, "offer_id", models, folds, settings)
     classifier = RoomClassifier(tfidf, fitted[best])
     held = classifier.classify(test.select("offer_id", text_col, "label"), text_col,
                                rounded=True)
@@ -216,12 +265,7 @@ def train_room_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str
     stamp = os.path.basename(run)
     spark.createDataFrame([(f"{stamp}\t{out['model']}",)], "line string").coalesce(1) \
         .write.text(f"{_latest_model_marker(spark, tables_dir)}/{stamp}")
-    board_rows = [(m, float(board[m][0]), float(board[m][1]), float(fitted[m].train_time),
-                   m == best, float(holdout_acc) if m == best and holdout_acc is not None
-                   else None) for m in models]
-    leaderboard = spark.createDataFrame(
-        board_rows, "model string, cv_accuracy double, cv_std double, train_time double, "
-                    "selected boolean, holdout_accuracy double")
+    leaderboard = _leaderboard(spark, board, best, fitted, holdout_acc)
     main = write_and_reload(spark, leaderboard, out["leaderboard"], 1)
     return JobResult(run, main, out, {"selected": best, "holdout_accuracy": holdout_acc})
 
