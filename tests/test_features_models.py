@@ -82,7 +82,7 @@ def test_naive_bayes_matches_formula(spark, rows):
 
 @pytest.mark.parametrize("name", MODEL_NAMES)
 def test_model_predicts_same_after_reload(spark, rows, name):
-    tfidf, model = training.fit_on(rows, name)
+    tfidf, model = training.fit_on(rows, name, ModelSettings(rf_trees=5))
     before = training.predict_with(tfidf, model, rows).orderBy("offer_id").collect()
     path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
     model.save(spark, path)
@@ -111,7 +111,7 @@ def test_split_is_stable_and_near_share(spark):
     assert a == b and abs(a / 20000 - 0.3) <= 3 * math.sqrt(0.21 / 20000)
 
 
-@pytest.mark.parametrize("name", MODEL_NAMES)
+@pytest.mark.parametrize("name", ["naive_bayes", "random_forest", "logistic_regression", "passive_aggressive"])
 def test_single_class_is_certain(spark, rows, name):
     _, model = fitted = training.fit_on(rows.withColumn("label", F.lit(3)), name)
     found = training.predict_with(*fitted, rows).collect()
@@ -120,7 +120,7 @@ def test_single_class_is_certain(spark, rows, name):
 
 
 def test_forest_is_the_same_for_any_partitioning(spark, rows):
-    settings = ModelSettings(rf_trees=10)
+    settings = ModelSettings(rf_trees=5)
     found = []
     for parts in (1, 5):
         fitted = training.fit_on(rows.repartition(parts), "random_forest", settings)

@@ -37,10 +37,10 @@ def _expected(rows, prefer):
         src = next((s for s, ok in order if ok), "none")
         if src == "probability":
             i, top = _arg_top(p)
-            conf = None if top is None else round(top, 4)
+            conf = 0.5 if top is None else round(top, 4)
         elif src == "margin":
             i, top = _arg_top(m)
-            conf = None if top is None else round(1.0 / (1.0 + math.exp(-top)), 4)
+            conf = 0.5 if top is None else round(1.0 / (1.0 + math.exp(-top)), 4)
         else:
             i, conf = None, 0.5
         out.append((r["offer_id"], r["model"], src, i, _name(i), conf))
@@ -101,3 +101,12 @@ def test_round_half_even_on_exact_value(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r[0] for r in df.select(round4(F.col("x"))).collect()]
     assert got == [round(v, 4) for v in vals]
+
+
+def test_only_nulls_count_as_failed(spark):
+    from lodgetext.operators.scoring import confidence_probability, review_queue, scored
+
+    df = spark.createDataFrame([(1, "m", [None, None], None)],
+                               "offer_id long, model string, probability array<double>, margins array<double>")
+    assert tuple(confidence_probability(df).first()) == (1, "m", None, None, 0.5)
+    assert review_queue(scored(df)).count() == 1
