@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgetext.llm.staging import staged
 from lodgetext.llm.tokenizers_io import TokenizerFile, token_counter
 from lodgetext.session import ship_library
-from lodgetext.sources.tables import ensure_checkpoint_dir
 
 CACHE_SCHEMA = "digest string, n_tokens long, tokenizer string"
 
@@ -41,7 +41,6 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str,
     """
     spark = docs.sparkSession
     ship_library(spark)
-    ensure_checkpoint_dir(spark)
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").partitionBy("tokenizer").parquet(cache_path)
 
     def stored() -> DataFrame:
@@ -50,8 +49,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str,
                 .groupBy("digest").agg(F.first("n_tokens").alias("n_tokens")))
 
     content = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("content"))
-    keys = content.select("id", F.sha2("content", 256).alias("digest"),
-                          F.octet_length("content").cast("long").alias("n_bytes")).checkpoint()
+    keys = staged(content.select("id", F.sha2("content", 256).alias("digest"),
+                                 F.octet_length("content").cast("long").alias("n_bytes")))
     missing = (keys.groupBy("digest").agg(F.min("id").alias("pick"))
                .join(stored(), "digest", "left_anti").select("pick").distinct())
     texts = content.join(missing, content["id"].eqNullSafe(missing["pick"]), "left_semi")
@@ -59,4 +58,5 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str,
     (texts.select("content").mapInArrow(_encoder(shared), "digest string, n_tokens long")
      .withColumn("tokenizer", F.lit(tokenizer.version))
      .write.mode("append").partitionBy("tokenizer").parquet(cache_path))
-    return keys.join(stored(), "digest").select("id", "digest", "n_bytes", "n_tokens")
+    # Written out first, so that the join can split the rows of a text with many copies.
+    return keys.join(staged(stored()), "digest").select("id", "digest", "n_bytes", "n_tokens")
