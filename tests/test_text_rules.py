@@ -130,5 +130,5 @@ def test_summary_plan_reads_one_column_and_shuffles_once(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<nombre:string>" in plan
     assert "Python" not in plan
-    # At most one shuffle on the category, plus the round-robin spread of a small scan.
+    # One shuffle, on the category.
     assert plan.count("Exchange hashpartitioning") == 1
