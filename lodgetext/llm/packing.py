@@ -22,25 +22,26 @@ SIZE_GROUPS = 48  # groups of equal cardinality that large pieces are rounded up
 
 
 def token_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", remembered: int = 300_000) -> DataFrame:
     """Every whole text as token ids with a final ``end_id``, cut only where over ``capacity``.
 
     Rows: ``id``, ``piece`` (from 0), ``start`` (ids of the document before it), ``length``
     and ``ids`` (little-endian unsigned 32-bit integers).  Null is the empty text, which
-    gives one piece that holds the end id alone.
+    gives one piece that holds the end id alone.  Each Python worker keeps the ids of
+    ``remembered`` strings; more cost memory and save encoding.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(shared.value)
+        encoder = word_encoder(shared.value, remembered)
         for batch in batches:
             for at in range(0, len(batch), 256):  # bounds the ids held at once
                 some = batch.slice(at, 256)
                 out: list[tuple] = []
-                for key, text in zip(some.column("id").to_pylist(), some.column("text")):
-                    ids = encoder.encode(text.as_py()) + end
+                for key, ids in zip(some.column("id").to_pylist(), encoder.encode(some.column("text").to_pylist())):
+                    ids += end
                     out += [(key, k, k * capacity, len(part := ids[4 * k * capacity:4 * (k + 1) * capacity]) // 4, part)
                             for k in range(-(-len(ids) // (4 * capacity)))]
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (

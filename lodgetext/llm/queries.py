@@ -45,13 +45,14 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packs all documents into training sequences of 4,096 tokens."""
-    return pack_into_sequences(_documents(spark, tables_dir))
+    return pack_into_sequences(_documents(spark, tables_dir), remembered=1_200_000)
 
 
-def pack_into_sequences(docs: DataFrame, capacity: int = 4096) -> DataFrame:
+def pack_into_sequences(docs: DataFrame, capacity: int = 4096, remembered: int = 300_000) -> DataFrame:
     """Places of all token pieces of ``docs`` in sequences of ``capacity`` tokens."""
     ensure_checkpoint_dir(docs.sparkSession)
-    pieces = token_pieces(docs, read_tokenizer("word_bpe_49k.json"), capacity, end_id=1).select(
+    pieces = token_pieces(docs, read_tokenizer("word_bpe_49k.json"), capacity, end_id=1,
+                          remembered=remembered).select(
         F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     # Written once: numbering reads the pieces several times, and encoding is the costly part.
     return pack_pieces(pieces.checkpoint(), capacity, "doc_id", "piece")

@@ -81,13 +81,14 @@ class WordEncoder:
     """Token ids of texts by a ``tokenizers`` file, without added special tokens.
 
     If the tokenizer drops white space before it looks for words, no token depends on what
-    stands beyond the next space.  Such files encode string by string between spaces, and
-    the last ``remembered`` strings are not encoded again; others encode text by text.
+    stands beyond the next space.  Such files encode each string between spaces once and
+    remember its ids, for ``remembered`` strings at about 300 bytes each, before they start
+    anew; others encode text by text.
     Strings of printable Latin characters are cut into words here, which repeat more often,
     and go straight to the file's BPE model, where the steps before it only lower their case.
     """
 
-    def __init__(self, file: TokenizerFile, remembered: int = 400_000):
+    def __init__(self, file: TokenizerFile, remembered: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks share the cores
         from tokenizers import Tokenizer
 
@@ -108,28 +109,34 @@ class WordEncoder:
         self.simple = re.compile("[!-;=-~\u00a1-\u00ac\u00ae-\u024f]+" if lowers else "(?!)").fullmatch
         self.stand_in = {byte: char for char, byte in byte_alphabet().items()}
         self.parts = regex.compile(pattern).findall if lowers else None
-        self.word_ids = lru_cache(remembered * 5 // 8)(self._word_ids)
-        self.string_ids = lru_cache(remembered * 3 // 8)(self._string_ids)
+        self.remembered = remembered
+        self.known: dict[bytes | str, bytes] = {}  # strings as bytes, the words in them as text
 
     def _word_ids(self, word: str) -> bytes:
-        if not word.isascii():
-            word = "".join([self.stand_in[byte] for byte in word.encode()])
-        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
-
-    def _string_ids(self, string: bytes) -> bytes:
-        text = string.decode()
-        if self.simple(text):
-            return b"".join(map(self.word_ids, self.parts(text.lower())))
-        return self._text_ids(text)
+        ids = self.known.get(word)
+        if ids is None:
+            letters = word if word.isascii() else "".join([self.stand_in[byte] for byte in word.encode()])
+            ids = self.known[word] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        return ids
 
     def _text_ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.string_ids, text.encode().split())) if self.by_word else self._text_ids(text)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if not self.by_word:
+            return [self._text_ids(t) for t in texts]
+        known, strings = self.known, [t.encode().split() for t in texts]
+        if len(known) > self.remembered:
+            known.clear()
+        for string in set().union(*strings):
+            if string not in known:
+                text = string.decode()
+                known[string] = (b"".join(map(self._word_ids, self.parts(text.lower())))
+                                 if self.simple(text) else self._text_ids(text))
+        return [b"".join([known[w] for w in ws]) for ws in strings]
 
 
 @lru_cache(maxsize=2)
-def word_encoder(file: TokenizerFile) -> WordEncoder:
-    return WordEncoder(file)
+def word_encoder(file: TokenizerFile, remembered: int) -> WordEncoder:
+    return WordEncoder(file, remembered)
