@@ -283,13 +283,39 @@ def exact_neighbours(points: DataFrame, eps: float, key: str = "vec_id",
         _neighbour_pairs(eps, key), "src long, dst long")
 
 
+def _bucket_pairs(eps: float | None, key: str):
+    """Pairs (src < dst) of one group that share its table's cell and that of no earlier table."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        table, low, high = (int(pdf[c].iloc[0]) for c in ("_table", "_bl", "_br"))
+        left, right = pdf[pdf["_block"] == low], pdf[pdf["_block"] == high]
+        if left.empty or right.empty:
+            return pd.DataFrame({"src": pd.Series([], dtype="int64"), "dst": pd.Series([], dtype="int64")})
+        a, b = np.stack(left["_cells"].to_numpy()), np.stack(right["_cells"].to_numpy())
+        same = a[:, table][:, None] == b[:, table][None, :]
+        if eps is not None:
+            same &= _distances(_stack(left["vec"]), _stack(right["vec"])) <= eps
+        i, j = np.nonzero(same)
+        src, dst = left[key].to_numpy()[i], right[key].to_numpy()[j]
+        fresh = src < dst if low == high else src != dst
+        for earlier in range(table):
+            fresh &= a[i, earlier] != b[j, earlier]
+        src, dst = src[fresh], dst[fresh]
+        return pd.DataFrame({"src": np.minimum(src, dst), "dst": np.maximum(src, dst)})
+
+    return run
+
+
 def lsh_candidates(points: DataFrame, eps: float, key: str = "vec_id", tables: int = 12,
-                   projections: int = 6, seed: int = 42) -> DataFrame:
-    """Pairs (src < dst) of points that share a bucket in at least one hash table.
+                   projections: int = 3, seed: int = 42, within: float | None = None,
+                   block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Pairs (src < dst) of points that share a bucket in at least one hash table, each once;
+    with ``within``, only those at most so far apart.
 
     A bucket is a cell of a grid over ``projections`` random directions, twice ``eps`` wide.
-    Points much closer than ``eps`` share one almost surely; distant ones rarely do, and
-    the more directions, the more rarely.
+    Two points at distance ``eps`` share a cell along one direction with probability 0.61,
+    and so a bucket of at least one table with 1 - (1 - 0.61 ** projections) ** tables: 0.95
+    by default, and more for closer points.  Small buckets are compared many at a time, large
+    ones in pairs of blocks, so a task's memory is bounded by the block size.
     """
     ship_library(points.sparkSession)
 
@@ -301,29 +327,37 @@ def lsh_candidates(points: DataFrame, eps: float, key: str = "vec_id", tables: i
             pick = np.random.default_rng(seed)
             directions = pick.normal(size=(vectors.shape[1], tables * projections))
             cells = np.floor(vectors @ directions / (2 * eps) + pick.random(tables * projections)).astype(np.int64)
-            names = cells.reshape(len(pdf), tables, projections)
-            yield pd.DataFrame({key: np.repeat(pdf[key].to_numpy(), tables),
-                                "_table": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
-                                "_cell": list(names.reshape(-1, projections))})
-
-    cells = points.select(key, "vec").mapInPandas(hashed, f"{key} long, _table int, _cell array<long>")
-    left, right = cells.withColumnRenamed(key, "src"), cells.withColumnRenamed(key, "dst")
-    return left.join(right, ["_table", "_cell"]).where("src < dst").select("src", "dst").distinct()
+            factors = pick.integers(1 << 62, size=projections) * 2 + 1
+            names = (cells.reshape(len(pdf), tables, projections) * factors).sum(axis=2)
+            yield pd.DataFrame({key: pdf[key].to_numpy(), "vec": pdf["vec"], "_cells": list(names)})
+
+    cells = points.select(key, "vec").mapInPandas(hashed, f"{key} long, vec array<double>, _cells array<long>")
+    placed = cells.select(key, "vec", "_cells", F.posexplode("_cells").alias("_table", "_cell"))
+    large = (placed.groupBy("_table", "_cell").count().where(F.col("count") > block_size)
+             .select("_table", "_cell", F.ceil(F.col("count") / block_size).alias("_blocks")))
+    lots = max(1, math.ceil(points.count() / block_size))
+    block = F.when(F.col("_blocks").isNull(), 0).otherwise(F.pmod(F.xxhash64(key), "_blocks"))
+    lot = F.when(F.col("_blocks").isNull(), F.pmod(F.xxhash64("_cell"), F.lit(lots))).otherwise(F.col("_cell"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_blocks", F.lit(1)) - 1))
+    groups = (placed.join(F.broadcast(large), ["_table", "_cell"], "left")
+              .select(key, "vec", "_cells", "_table", lot.alias("_lot"), F.col("_blocks").isNull().alias("_small"),
+                      block.alias("_block"), others.alias("_other"))
+              .withColumns({"_bl": F.least("_block", "_other"), "_br": F.greatest("_block", "_other")}))
+    return groups.groupBy("_table", "_small", "_lot", "_bl", "_br").applyInPandas(
+        _bucket_pairs(within, key), "src long, dst long")
 
 
 def lsh_neighbours(points: DataFrame, eps: float, key: str = "vec_id", **options) -> DataFrame:
     """Ordered pairs (src, dst) within eps, self pairs included, found among ``lsh_candidates``.
 
-    The work grows with the candidate pairs, not with all pairs; some neighbours near the
-    limit of ``eps`` may be missed.
+    The work grows with the candidate pairs, not with all pairs; about one in twenty of the
+    neighbours at distance ``eps`` is missed, and fewer of the closer ones.
     """
-    vectors = points.select(key, "vec")
-    pairs = (lsh_candidates(points, eps, key, **options)
-             .join(vectors.toDF("src", "_a"), "src").join(vectors.toDF("dst", "_b"), "dst"))
-    squares = F.aggregate(F.zip_with("_a", "_b", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda t, x: t + x)
-    near = pairs.where(F.sqrt(squares) <= eps).select("src", "dst")
-    selves = vectors.select(F.col(key).alias("src"), F.col(key).alias("dst"))
-    return near.unionByName(near.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).unionByName(selves)
+    near = lsh_candidates(points, eps, key, within=eps, **options)
+    turned = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = near.select(F.explode(F.array(F.struct("src", "dst"), turned)).alias("p"))
+    selves = points.select(F.col(key).alias("src"), F.col(key).alias("dst"))
+    return both.select("p.src", "p.dst").unionByName(selves)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

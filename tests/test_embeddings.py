@@ -141,3 +141,23 @@ def test_approximate_dbscan_compares_few_pairs_and_agrees(spark):
              E.dbscan(pts, 0.25, 5, neighbours=E.lsh_neighbours(pts, 0.25)).collect()}
     assert len(set(exact.values())) > 10
     assert np.mean([found[k] == exact[k] for k in exact]) > 0.95
+
+
+def test_approximate_neighbours_near_the_limit_are_found(spark):
+    """Made-up pairs of points exactly at the limit, far from all others."""
+    rng = np.random.default_rng(5)
+    first, step = rng.normal(scale=50, size=(1500, 24)), rng.normal(size=(1500, 24))
+    second = first + 0.999999 * step / np.linalg.norm(step, axis=1, keepdims=True)
+    pts = _points(spark, np.concatenate([first, second])).select("vec_id", "vec")
+    exact = {tuple(r) for r in E.exact_neighbours(pts, 1.0).collect()}
+    rows = [tuple(r) for r in E.lsh_neighbours(pts, 1.0).collect()]
+    assert len(exact) == 6000 and len(rows) == len(set(rows)) and set(rows) <= exact
+    linked = [(a, b) for a, b in exact if a != b]
+    assert len(set(linked) & set(rows)) >= 0.9 * len(linked)
+
+
+def test_large_buckets_are_compared_in_blocks(spark):
+    x = np.random.default_rng(6).normal(scale=0.1, size=(200, 8))
+    pts = _points(spark, x).select("vec_id", "vec")
+    whole = sorted(tuple(r) for r in E.lsh_neighbours(pts, 0.4).collect())
+    assert sorted(tuple(r) for r in E.lsh_neighbours(pts, 0.4, block_size=30).collect()) == whole
