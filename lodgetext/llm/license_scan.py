@@ -22,27 +22,33 @@ BASE_PHRASES = {
 }
 
 # Licence label | start of a word that every statement of it contains | its names, as a pattern
-# over lower-case words.  More specific licences stand before those whose names they contain.
+# over lower-case words.  More specific licences stand before those whose names they contain, and
+# versions before the name without one.
 LICENSES = """
-agpl-3            | agpl      | agpl ?v?3( 0)?( only| or later)?
+agpl-3            | agpl      | (gnu )?agpl( version)? ?v?3( 0)?( only| or later)?
 agpl-3            | affero    | gnu affero general public license( as published by the free software foundation)?( either)?( v| version)? ?3( 0)?
 agpl              | affero    | (gnu )?affero general public license
-lgpl-2.1          | lgpl      | lgpl ?v?2 1( only| or later)?
+agpl              | agpl      | (gnu )?agpl
+lgpl-2.1          | lgpl      | (gnu )?lgpl( version)? ?v?2 1( only| or later)?
 lgpl-2.1          | lesser    | gnu lesser general public license( v| version)? ?2 1
-lgpl-3            | lgpl      | lgpl ?v?3( 0)?( only| or later)?
+lgpl-3            | lgpl      | (gnu )?lgpl( version)? ?v?3( 0)?( only| or later)?
 lgpl-3            | lesser    | gnu lesser general public license( v| version)? ?3( 0)?
 lgpl              | lesser    | (gnu )?lesser general public license
+lgpl              | lgpl      | (gnu )?lgpl
 lgpl-2            | library   | gnu library general public license( v| version)? ?2( 0)?
-gpl-2             | gpl       | (gnu )?gpl ?v?2( 0)?( only| or later)?
+lgpl              | library   | gnu library general public license
+gpl-2             | gpl       | (gnu )?gpl( version)? ?v?2( 0)?( only| or later)?
 gpl-2             | general   | gnu general public license( as published by the free software foundation)?( either)?( v| version)? ?2( 0)?
-gpl-3             | gpl       | (gnu )?gpl ?v?3( 0)?( only| or later)?
+gpl-3             | gpl       | (gnu )?gpl( version)? ?v?3( 0)?( only| or later)?
 gpl-3             | general   | gnu general public license( as published by the free software foundation)?( either)?( v| version)? ?3( 0)?
 gpl               | general   | gnu general public license
+gpl               | gpl       | (gnu )?gpl
 gfdl              | free      | gnu free documentation license( version 1 [123])?
 apache-2          | apache    | apache( software)? license( version| v)? ?2( 0)?
 apache-2          | apache    | apache 2( 0)?
 apache-1.1        | apache    | apache( software)? license( version| v)? ?1 1
 apache-1.0        | apache    | apache( software)? license( version| v)? ?1 0
+apache            | apache    | apache( software)? license
 mit-0             | mit       | mit( no attribution| 0)
 mit               | mit       | mit( expat)?
 mit               | expat     | expat
@@ -59,17 +65,24 @@ mpl-2             | mozilla   | mozilla public license( v| version)? ?2( 0)?
 mpl-1.1           | mozilla   | mozilla public license( v| version)? ?1 1
 mpl-2             | mpl       | mpl ?v?2( 0)?
 mpl-1.1           | mpl       | mpl ?v?1 1
+mpl               | mozilla   | mozilla public license
+mpl               | mpl       | mpl
 epl-2             | eclipse   | eclipse public license( v| version)? ?2( 0)?
 epl-1             | eclipse   | eclipse public license( v| version)? ?1( 0)?
 epl-2             | epl       | epl ?v?2( 0)?
 epl-1             | epl       | epl ?v?1( 0)?
+epl               | eclipse   | eclipse public license
+epl               | epl       | epl
 eupl-1.2          | european  | european union public licence( v| version)? ?1 2
 eupl-1.2          | eupl      | eupl ?v?1 2
+eupl              | european  | european union public licence
+eupl              | eupl      | eupl
 cddl-1.0          | distribution | common development and distribution license( version 1( 0)?)?
 cddl-1.0          | cddl      | cddl( 1 0)?
 cpl-1.0           | common    | common public license( version 1( 0)?)?
 artistic-2        | artistic  | artistic license( version)? ?2( 0)?
 artistic-1        | artistic  | artistic license( version)? ?1( 0)?
+artistic          | artistic  | artistic license
 boost-1.0         | boost     | boost software license( version 1( 0)?)?
 boost-1.0         | bsl       | bsl 1 0
 busl-1.1          | business  | business source license( 1 1)?
@@ -79,12 +92,14 @@ unlicense         | unlicense | (the )?unlicense
 wtfpl             | wtfpl     | wtfpl
 ofl-1.1           | font      | sil open font license( version)?( 1 1)?
 ofl-1.1           | ofl       | ofl 1 1
+ofl               | ofl       | ofl
 ms-pl             | microsoft | microsoft public license
 ms-rl             | microsoft | microsoft reciprocal license
 postgresql        | postgresql | postgresql
 openssl           | openssl   | openssl
 php-3.01          | php       | php license( version)?( 3 01)?
-python-2          | python    | (psf|python software foundation) license( version 2)?
+python-2          | psf       | psf license( version 2)?
+python-2          | python    | python software foundation license( version 2)?
 ruby              | ruby      | ruby
 w3c               | w3c       | w3c( software notice and)?
 ncsa              | ncsa      | (university of illinois )?ncsa( open source)?

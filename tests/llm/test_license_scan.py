@@ -39,3 +39,47 @@ def test_contained_detections_of_weaker_rules_go():
     wide, inner = Detection(20, 30, "c", 1.0, 9), Detection(22, 25, "d", 1.0, 2)
     assert unsuppressed([weak, strong, inner, wide]) == [strong, wide, inner]
     assert len(signature_rules()) > 200
+
+
+def test_names_without_a_version(spark):
+    """Made-up statements."""
+    expected = {
+        "released under the GNU GPL": "gpl", "licensed under the LGPL": "lgpl", "distributed under the AGPL": "agpl",
+        "Mozilla Public License": "mpl", "available under the Eclipse Public License": "epl",
+        "under the Apache License": "apache", "the Artistic License": "artistic", "PSF license": "python-2",
+        "released under the GNU LGPL v3": "lgpl-3", "released under the GPL version 2": "gpl-2", "GNU GPL v3 license": "gpl-3",
+        "licensed under the Mozilla Public License, version 2.0": "mpl-2", "Apache License 2.0": "apache-2",
+    }
+    found = by_id(scan_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")))
+    assert {text: {d["label"] for d in found[k]["found"]} for k, text in enumerate(expected)} == \
+        {text: {label} for text, label in expected.items()}
+
+
+def _shortest(pattern: str) -> set[str]:
+    """The texts of every alternative of a rule's pattern, without its optional parts."""
+    def sequence(at: int) -> tuple[set[str], int]:
+        every, these = set(), {""}
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                every, these, at = every | these, {""}, at + 1
+                continue
+            if pattern[at] == "(":
+                part, at = sequence(at + 1)
+            elif pattern[at] == "[":
+                part, at = {pattern[at + 1]}, pattern.index("]", at)
+            else:
+                part = {pattern[at]}
+            at += 1
+            if pattern[at:at + 1] == "?":
+                at += 1
+            else:
+                these = {a + b for a in these for b in part}
+        return every | these, at
+
+    return sequence(0)[0]
+
+
+def test_every_alternative_contains_its_keyword():
+    for rule in signature_rules():
+        texts = _shortest(rule.pattern.pattern.decode().removesuffix("(?= )"))
+        assert all(" " + rule.keyword.decode() in text and rule.pattern.match(f"{text} ".encode()) for text in texts), rule
