@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgetext.llm.numbering import number_rows
+from lodgetext.operators.numbering import number_rows
 from lodgetext.llm.staging import staged
 
 GRAM, WINDOW = 3, 5

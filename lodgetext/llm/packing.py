@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgetext.llm.numbering import number_rows
+from lodgetext.operators.numbering import number_rows
 from lodgetext.llm.tokenizers_io import TokenizerFile, word_encoder
 from lodgetext.session import ship_library
 from lodgetext.sources.tables import ensure_checkpoint_dir

@@ -7,7 +7,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgetext.llm.numbering import number_rows
+from lodgetext.operators.numbering import number_rows
 
 ROUNDS = 6
 

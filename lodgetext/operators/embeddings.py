@@ -22,11 +22,12 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgetext.operators.features import unit_hash
 from lodgetext.operators.labelling import fence
+from lodgetext.operators.numbering import number_rows
 from lodgetext.session import ship_library
 from lodgetext.sources.tables import ensure_checkpoint_dir
 
@@ -394,6 +395,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         e.unpersist()
 
 
+def cluster_numbers(components: DataFrame) -> DataFrame:
+    """``label`` and ``cluster``: the labels' numbers in ascending order, from 0."""
+    numbered = number_rows(components.select("label").distinct(), "label", name="cluster")
+    return numbered.select("label", F.col("cluster").cast("int"))
+
+
 def dbscan(points: DataFrame, eps: float, min_samples: int, key: str = "vec_id",
            neighbours: DataFrame | None = None) -> DataFrame:
     """DBSCAN labels (key, cluster): -1 is noise, clusters numbered by smallest core id.
@@ -413,9 +420,7 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, key: str = "vec_id",
                       .select("src", "dst"))
         core_self = core.select(F.col("c").alias("src"), F.col("c").alias("dst"))
         comps = connected_components(core_edges.unionByName(core_self))
-        # Number clusters in order of their smallest core id (one row per cluster).
-        ids = comps.select("label").distinct().withColumn(
-            "cluster", (F.row_number().over(Window.orderBy("label")) - 1).cast("int"))
+        ids = cluster_numbers(comps)
         core_cluster = comps.join(ids, "label").select(F.col("v").alias(key), "cluster")
         border = (pairs.join(core_cluster.withColumnRenamed(key, "dst"), "dst")
                   .groupBy(F.col("src").alias(key)).agg(F.min("cluster").alias("bc")))

@@ -161,3 +161,14 @@ def test_large_buckets_are_compared_in_blocks(spark):
     pts = _points(spark, x).select("vec_id", "vec")
     whole = sorted(tuple(r) for r in E.lsh_neighbours(pts, 0.4).collect())
     assert sorted(tuple(r) for r in E.lsh_neighbours(pts, 0.4, block_size=30).collect()) == whole
+
+
+def test_clusters_are_numbered_in_several_tasks(spark):
+    components = spark.range(0, 3000, 3).select(F.col("id").alias("v"), (F.col("id") * 2).alias("label"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbers = E.cluster_numbers(components).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r["label"]: r["cluster"] for r in numbers} == {6 * k: k for k in range(1000)}
+    assert len({r["part"] for r in numbers}) > 1
