@@ -11,6 +11,13 @@ from lodgetext.llm.staging import staged
 GRAM, WINDOW = 3, 5
 _LAST = (1 << 31) - 1
 
+# Characters of scripts without spaces between words: Thai to Burmese, Khmer, Chinese, Japanese, Yi.
+_UNSPACED = (r"[\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uA000-\uA4CF\uF900-\uFAFF\uFF00-\uFFEF"
+             r"\x{20000}-\x{3FFFF}]")
+# A longer run without white space is no word; the second pattern matches its characters one by one.
+_LONG_RUN = r"\S{33}"
+_OF_LONG_RUN = rf"(?:\G(?!^)|(?={_LONG_RUN}))\S"
+
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Adds ``name``: the text's winnowed word grams, as packed integers in text order.
@@ -19,23 +26,29 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     with the least hash is chosen, the rightmost of equals.  Any GRAM + WINDOW - 1 words in
     a row that two texts share therefore give them a common gram.  ``gram_hashes`` and
     ``gram_positions`` unpack the integers.  Words are lower-case runs between white space;
-    a text with fewer than GRAM of them is one gram, the empty text and null included.
+    in scripts without spaces, and in runs of more than 32 characters, each character is one.
+    A text with fewer than GRAM words is one gram, the empty text and null included.
     """
     # One column per step: a lambda must refer to columns, as it would compute any other
     # expression again for each element.
-    words, grams, least = f"_{name}_words", f"_{name}_grams", f"_{name}_least"
+    plain, words, grams, least = f"_{name}_plain", f"_{name}_words", f"_{name}_grams", f"_{name}_least"
     at = lambda column, i: F.get(F.col(column), i)
     packed = lambda word, i: F.shiftleft(
         F.xxhash64(word, *(at(words, i + k) for k in range(1, GRAM))).bitwiseAND(F.lit((1 << 32) - 1)), 31
     ).bitwiseOR(F.lit(_LAST) - i)
     head = lambda column, width: F.slice(column, 1, F.greatest(F.size(column) - (width - 1), F.lit(1)))
     return (rows
-            .withColumn(words, F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"\s+"))
+            .withColumn(plain, F.lower(F.coalesce(text, F.lit(""))))
+            .withColumn(plain, F.when(F.octet_length(plain) == F.char_length(plain), F.col(plain))
+                        .otherwise(F.regexp_replace(plain, _UNSPACED, " $0 ")))
+            .withColumn(plain, F.when(F.col(plain).rlike(_LONG_RUN), F.regexp_replace(plain, _OF_LONG_RUN, "$0 "))
+                        .otherwise(F.col(plain)))
+            .withColumn(words, F.split(F.trim(plain), r"\s+"))
             .withColumn(grams, head(F.transform(words, packed), GRAM))
             .withColumn(least, F.transform(grams, lambda x, i: F.least(
                 x, *(at(grams, i + k) for k in range(1, WINDOW)))))
             .withColumn(name, F.array_distinct(head(least, WINDOW)))
-            .drop(words, grams, least))
+            .drop(plain, words, grams, least))
 
 
 def gram_hashes(fingerprint: str) -> Column:

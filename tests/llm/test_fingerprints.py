@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from lodgetext.llm.fingerprints import (GRAM, WINDOW, fingerprint_edits, gram_hashes, gram_positions,
@@ -41,3 +43,13 @@ def test_edits_of_odd_texts(odd_docs, no_docs, repeated_docs):
     assert found[63]["fingerprint"] == found[73]["fingerprint"] and found[63]["near_next"] == 1.0
     assert fingerprint_edits(no_docs).count() == 0
     fingerprint_edits(repeated_docs).collect()
+
+
+def test_half_edited_texts_without_spaces(spark):
+    """Made-up texts of random characters: Chinese, Japanese and Thai ones, and one long run of letters."""
+    pick = random.Random(4)
+    scripts = [(0x4E00, 0x9000), (0x3041, 0x3090), (0x0E01, 0x0E2E), (0x61, 0x7A)]
+    texts = ["".join(chr(pick.randint(*script)) for _ in range(400)) for script in scripts]
+    texts.append("\u3002\n".join(texts[0][k:k + 12] for k in range(0, 400, 12)))
+    found = by_id(fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert all(0.2 < found[k]["near_edited"] < 0.6 for k in range(len(texts)))
