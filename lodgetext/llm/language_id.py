@@ -18,6 +18,7 @@ from lodgetext.session import ship_library
 UNKNOWN = "und"
 GRAM_BUCKETS = 1 << 16
 MOST_GRAMS = 200      # a longer text counts like this many independent letter grams
+AT_ONCE = 32          # languages whose counts or scores are worked on together, to bound memory
 PRIOR_ROWS = 20.0     # weight of the wider level's shares, in rows, when a level is smoothed
 
 
@@ -47,52 +48,63 @@ def _gram_buckets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.nda
     return grams, letter[:size], borders
 
 
-def _count_grams(languages: tuple[str, ...]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), GRAM_BUCKETS + 1), np.int64)
-        for batch in batches:
-            for some in slices(batch, "text"):
-                grams, _, borders = _gram_buckets(some.column("text"))
-                for k, language in enumerate(some.column("language").to_pylist()):
-                    counts[languages.index(language)] += np.bincount(
-                        grams[borders[k]:borders[k + 1]], minlength=GRAM_BUCKETS + 1)
-        language, bucket = np.nonzero(counts[:, :GRAM_BUCKETS])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(language.astype(np.int32)), pa.array(bucket.astype(np.int32)),
-             pa.array(counts[language, bucket])], ["language", "bucket", "n"])
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gram counts by language, handed on whenever those of AT_ONCE languages are held."""
+    counts: dict[int, np.ndarray] = {}
 
-    return run
+    def held() -> Iterator[pa.RecordBatch]:
+        for language, n in counts.items():
+            bucket = np.flatnonzero(n[:GRAM_BUCKETS])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(bucket), language, np.int32)), pa.array(bucket.astype(np.int32)),
+                 pa.array(n[bucket])], ["language", "bucket", "n"])
+        counts.clear()
+
+    for batch in batches:
+        for some in slices(batch, "text"):
+            grams, _, borders = _gram_buckets(some.column("text"))
+            for k, language in enumerate(some.column("language").to_pylist()):
+                if language not in counts:
+                    if len(counts) == AT_ONCE:
+                        yield from held()
+                    counts[language] = np.zeros(GRAM_BUCKETS + 1, np.int64)
+                counts[language] += np.bincount(grams[borders[k]:borders[k + 1]], minlength=GRAM_BUCKETS + 1)
+    yield from held()
 
 
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         language_col: str = "lang", sample_rows: int = 5_000,
-                         most_languages: int = 100) -> LanguageModel:
+                         language_col: str = "lang", sample_rows: int = 5_000) -> LanguageModel:
     """Fits trigram frequencies to a sample of rows that have a text and a language.
 
     About ``sample_rows`` rows of each language take part, chosen by a hash of their id, so
-    the fit costs the same for any corpus.  The ``most_languages`` most frequent labels
-    are learned.  Without labelled rows, the model knows only the unknown language.
+    the fit costs the same for any corpus with the same languages.  Every label that occurs
+    is learned.  Without labelled rows, the model knows only the unknown language.
     """
-    ship_library(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_library(spark)
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull()).select(
         F.xxhash64(F.col(id_col)).alias("lot"), F.col(text_col).alias("text"), _language(language_col).alias("language"))
-    sizes = {r["language"]: r["count"] for r in labelled.groupBy("language").count()
-             .orderBy(F.desc("count"), "language").limit(most_languages).collect()}
+    sizes = {r["language"]: r["count"] for r in
+             labelled.where("language IS NOT NULL").groupBy("language").count().collect()}
     if not sizes:
         return LanguageModel((UNKNOWN,), np.zeros((GRAM_BUCKETS + 1, 1), np.float32))
     languages = tuple(sorted(sizes))
     lots = 1 << 30
-    chosen = reduce(Column.__or__, [
-        (F.col("language") == name) & (F.pmod("lot", F.lit(lots)) < int(lots * min(1.0, sample_rows / sizes[name])))
-        for name in languages])
-    counted = (labelled.where(chosen).select("text", "language")
-               .mapInArrow(_count_grams(languages), "language int, bucket int, n long")
-               .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.full((GRAM_BUCKETS + 1, len(languages)), 0.5)
-    counts[counted["bucket"], counted["language"]] += counted["n"]
-    table = np.log(counts / counts.sum(axis=0))
+    parts = spark.createDataFrame(
+        [(name, k, int(lots * min(1.0, sample_rows / sizes[name]))) for k, name in enumerate(languages)],
+        "language string, place int, part long")
+    chosen = labelled.join(F.broadcast(parts), "language").where(F.pmod("lot", F.lit(lots)) < F.col("part"))
+    counted = staged(chosen.select("text", F.col("place").alias("language"))
+                     .mapInArrow(_count_grams, "language int, bucket int, n long")
+                     .groupBy("language", "bucket").agg(F.sum("n").alias("n")))
+    table = np.zeros((GRAM_BUCKETS + 1, len(languages)), np.float32)
+    for first in range(0, len(languages), AT_ONCE):
+        some = counted.where(F.col("language").between(first, first + AT_ONCE - 1)).toPandas()
+        counts = np.full((GRAM_BUCKETS + 1, min(AT_ONCE, len(languages) - first)), 0.5)
+        counts[some["bucket"], some["language"] - first] += some["n"]
+        table[:, first:first + AT_ONCE] = np.log(counts / counts.sum(axis=0))
     table[GRAM_BUCKETS] = 0.0
-    return LanguageModel(languages, table.astype(np.float32))
+    return LanguageModel(languages, table)
 
 
 def _language(column: str) -> Column:
@@ -141,7 +153,9 @@ def identify_languages(rows: DataFrame, model: LanguageModel, id_col: str = "doc
                 grams, letter, borders = _gram_buckets(some.column("text"))
                 sums, filled = np.zeros((len(some), table.shape[1])), np.diff(borders) > 0
                 if filled.any():
-                    sums[filled] = np.add.reduceat(table[grams], borders[:-1][filled], axis=0, dtype=np.float64)
+                    for k in range(0, table.shape[1], AT_ONCE):
+                        sums[filled, k:k + AT_ONCE] = np.add.reduceat(
+                            table[:, k:k + AT_ONCE][grams], borders[:-1][filled], axis=0, dtype=np.float64)
                 count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[borders])
                 n = count(grams < GRAM_BUCKETS)
                 fit = sums * (np.minimum(n, MOST_GRAMS) / np.maximum(n, 1))[:, None]

@@ -42,3 +42,14 @@ def test_odd_rows(odd_docs, no_docs, repeated_docs):
     model = train_language_model(odd_docs)
     for docs in (odd_docs, no_docs, repeated_docs):
         assert identify_languages(docs, model, declared_col="lang", host_col="source").count() == docs.count()
+
+
+def test_every_label_is_learned(spark):
+    """Made-up languages, each with a word of its own."""
+    names = [a + b for a in "abcdefghijkl" for b in "mnopqrstuvw"]
+    rows = [(k, f"{name}{name[::-1]}{name} " * 9, name) for k, name in enumerate(names * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_language_model(docs)
+    assert model.languages == tuple(sorted(names))
+    found = by_id(identify_languages(docs, model))
+    assert [found[k]["language"] for k, _, _ in rows] == [name for _, _, name in rows]
