@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgetext.llm.exact_dedup import find_exact_copies
+from lodgetext.llm.filter_audit import audit_filters
 from lodgetext.llm.fingerprints import fingerprint_edits
+from lodgetext.llm.inner_products import scaled_vectors, top_inner_products
 from lodgetext.llm.language_id import identify_languages, page_evidence, train_language_model
 from lodgetext.llm.license_scan import scan_licenses
 from lodgetext.llm.near_copies import find_near_copies
@@ -126,3 +128,15 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_language_model(_documents(spark, tables_dir))
     found = identify_languages(pages, model, "page_id", "text", "declared", "host", "site", "suffix")
     return found.withColumnRenamed("id", "page_id")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from all documents, per language, order and step."""
+    return audit_filters(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels")))
+
+
+def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the largest inner product."""
+    vectors = scaled_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")), scale=1024)
+    found = top_inner_products(vectors.where("id % 100 = 0"), vectors, k=10)
+    return found.withColumnRenamed("id", "vec_id")
