@@ -1,4 +1,4 @@
-"""Word hashes of many texts at once, in NumPy."""
+"""Word hashes of many texts at once, in NumPy, and ways to cut batches of rows."""
 
 from __future__ import annotations
 
@@ -92,3 +92,27 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         end = min(max(end, at + 1), len(texts))
         yield batch.slice(at, end - at)
         at = end
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Tables in which no run of equal numbers in ``column`` is cut, with the borders of the runs."""
+    def ready(rows: list[pa.RecordBatch]):
+        table = pa.Table.from_batches(rows).combine_chunks()
+        values = table[column].to_numpy()
+        return table, [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch.column(column).to_numpy()
+        changes = np.flatnonzero(values[1:] != values[:-1])
+        last = int(changes[-1]) + 1 if len(changes) else 0
+        if waiting and (last or waiting[-1].column(column)[0].as_py() != values[0]):
+            yield ready([*waiting, batch.slice(0, last)] if last else waiting)
+            waiting = []
+        elif last:
+            yield ready([batch.slice(0, last)])
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield ready(waiting)

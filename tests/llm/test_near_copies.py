@@ -1,7 +1,10 @@
 from collections import defaultdict
 
+import pytest
+
 from lodgetext.llm import near_copies
 from lodgetext.llm.near_copies import find_near_copies, least_matches
+from lodgetext.llm.staging import staged
 
 from .conftest import by_id, words
 
@@ -31,19 +34,44 @@ def test_odd_texts_match_all_pairs(odd_docs):
     assert {i: (r["class_id"], r["links"]) for i, r in found.items()} == wanted
 
 
-def test_large_group_is_compared_in_blocks(spark, monkeypatch):
+def near_group(size: int) -> dict:
+    """Texts that each differ from the next in a word; far ones are not similar."""
     base = words(1, 100).split()
     texts = {}
-    for k in range(60):  # each differs from the next in a word; far ones are not similar
+    for k in range(size):
         changed = list(base)
-        changed[k // 4] = f"new{k}"
-        changed[99 - k // 8] = f"other{k}"
+        changed[k // 4 % 99] = f"new{k}"
+        changed[99 - k // 8 % 99] = f"other{k}"
         texts[k] = " ".join(changed)
-    monkeypatch.setattr(near_copies, "BLOCK", 16)
+    return texts
+
+
+@pytest.mark.parametrize("block", [7, 16])
+def test_large_group_is_compared_in_blocks(spark, monkeypatch, block):
+    texts = near_group(60)
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    monkeypatch.setattr(near_copies, "BUCKET", block)
     found = by_id(find_near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
     assert {i: (r["class_id"], r["links"]) for i, r in found.items()} == brute_force(texts)
 
 
+def test_links_grow_with_the_group_and_not_its_square(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 16)
+    base, links = words(1, 200), {}
+
+    def counted(rows):
+        rows = staged(rows)
+        if "beyond" in rows.columns or "dst" in rows.columns:
+            links[size] = links.get(size, 0) + rows.count()
+        return rows
+    monkeypatch.setattr(near_copies, "staged", counted)
+    for size in (80, 160):
+        texts = [(k, f"{base} new{k}") for k in range(size)]
+        found = find_near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+        assert {(r["class_id"], r["links"]) for r in found} == {(0, size - 1)}
+    assert links[160] <= 2.1 * links[80]
+
+
 def test_empty_and_repeated_rows(no_docs, repeated_docs):
     assert find_near_copies(no_docs).count() == 0
     rows = find_near_copies(repeated_docs).collect()
