@@ -8,11 +8,12 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from lodgetext.operators import features as FT
-from lodgetext.operators import training
-from lodgetext.operators.linear import LOSSES, SparseRows, fit_linear
+from lodgetext.operators import linear, training
+from lodgetext.operators.linear import LOSSES, Shards, SparseRows
 from lodgetext.operators.models import MODEL_NAMES, PROBABILISTIC, FittedModel, ModelSettings
 
 # Made-up short descriptions with rule-like labels.
@@ -138,10 +139,19 @@ def _random_rows(seed: int = 1):
     return dense, rows, (dense[:, 0] > 0).astype(int) + (dense[:, 1] > 0.3)
 
 
-def test_squared_hinge_matches_newtons_method():
+def _shards(spark, dense, labels, monkeypatch, size):
+    monkeypatch.setattr(linear, "SHARD_ROWS", size)
+    table = spark.createDataFrame([(i, int(k), Vectors.sparse(len(v), [(j, x) for j, x in enumerate(v) if x]))
+                                   for i, (k, v) in enumerate(zip(labels, dense.tolist()))], ["lot", "label", "features"])
+    return Shards.of(table, len(labels), dense.shape[1])
+
+
+def test_squared_hinge_matches_newtons_method(spark, monkeypatch):
     """Each class's weights solve the normal equations of the rows that are short of the margin."""
     dense, rows, labels = _random_rows()
-    weights, intercepts, _ = fit_linear("linear_svm", rows, labels, np.ones(60), 3, 1.0, 1.0, 1e-9, 5000)
+    shards = _shards(spark, dense, labels, monkeypatch, 16)
+    assert max(len(k) for _, k in shards.blocks.collect()) <= 16
+    weights = shards.fit("linear_svm", 5, 3, 1.0, 1.0, 1e-9, 5000)[0].reshape(6, 3).T
     x = np.hstack([dense, np.ones((60, 1))])
     for k in range(3):
         y, solution = np.where(labels == k, 1.0, -1.0), np.zeros(6)
@@ -149,7 +159,18 @@ def test_squared_hinge_matches_newtons_method():
             short = y * (x @ solution) < 1
             system = 2 * x[short].T @ x[short] + np.diag([1.0] * 5 + [1e-12])
             solution = 0.5 * solution + 0.5 * np.linalg.solve(system, 2 * x[short].T @ y[short])
-        assert np.allclose([*weights[k], intercepts[k]], solution, atol=1e-4)
+        assert np.allclose(weights[k], solution, atol=1e-4)
+
+
+def test_passive_aggressive_shards_learn_what_one_shard_learns(spark, monkeypatch):
+    pick = np.random.default_rng(4)
+    dense = pick.normal(size=(2000, 6))
+    labels = (dense @ pick.normal(size=(6, 3))).argmax(1)
+    for size in (5000, 100):
+        shards = _shards(spark, dense[:1000], labels[:1000], monkeypatch, size)
+        weights = shards.fit_passive_aggressive(6, 3, 1.0, 1e-3, 50)[0].reshape(7, 3)
+        predicted = (dense[1000:] @ weights[:-1] + weights[-1]).argmax(1)
+        assert (predicted == labels[1000:]).mean() > 0.85
 
 
 @pytest.mark.parametrize("name", LOSSES)
