@@ -40,7 +40,7 @@ def accent_fold_table() -> tuple[str, str]:
     with its nonspacing marks (category Mn) removed, is a single different character.  Only
     letters and numbers need entries, because normalisation has already turned every other
     character into a space.  Decompositions into several base characters (Hangul syllables)
-    cannot be expressed as a one-to-one translation and are left composed.
+    cannot be expressed as a one-to-one translation; see ``decompose_hangul``.
     """
     src, dst = [], []
     for cp in range(0x110000):
@@ -75,6 +75,25 @@ def normalize(col: Column | str) -> Column:
     return F.translate(F.trim(spaced), src, dst)
 
 
+def decompose_hangul(text: Column) -> Column:
+    """Korean syllables as their letters, as canonical decomposition has them.
+
+    ``normalize`` leaves syllables whole: no keyword has any, and one-to-one translation, which
+    keeps the rules in generated code, cannot split them.  Other texts pass unchanged.
+    """
+    leads, vowels, tails = ("".join(map(chr, range(a, b))) for a, b in ((0x1100, 0x1113), (0x1161, 0x1176), (0x11A8, 0x11C3)))
+
+    def letters(piece: Column) -> Column:
+        index = F.ascii(piece) - 0xAC00
+        pick = lambda column, at: F.substring(F.lit(column), at.cast("int"), F.lit(1))
+        tail = F.when(index % 28 > 0, pick(tails, index % 28)).otherwise("")
+        split = F.concat(pick(leads, F.floor(index / 588) + 1), pick(vowels, F.floor(index % 588 / 28) + 1), tail)
+        return F.when(piece.between("\uac00", "\ud7a3") & (F.char_length(piece) == 1), split).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit("([\uac00-\ud7a3]|[^\uac00-\ud7a3]+)"), 1)
+    return F.when(text.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(pieces, letters), "")).otherwise(text)
+
+
 def clean_text(col: Column | str) -> Column:
     """Light cleaning before embedding: outer white space stripped, then lower-cased."""
     stripped = F.regexp_replace(

@@ -78,7 +78,7 @@ def normalized(df: DataFrame, key: str = "offer_id", text_col: str = "nombre") -
     """Key, normalised text and a flag for a missing text."""
     return df.select(
         key,
-        T.normalize(F.col(text_col)).alias("norm_text"),
+        T.decompose_hangul(T.normalize(F.col(text_col))).alias("norm_text"),
         F.col(text_col).isNull().alias("text_error"),
     )
 

@@ -70,14 +70,14 @@ def rule_id_sql(text_col: str, taxonomy: Taxonomy = ROOMS) -> str:
     return best_sql(scores_sql(stripped_sql(norm_sql(text_col)), taxonomy), taxonomy)
 
 
-_RULE_BASE = f"""
+RULE_BASE_SQL = f"""
   SELECT offer_id, nombre, {norm_sql('nombre')} AS n,
          {scores_sql(stripped_sql(norm_sql('nombre')))} AS sc
   FROM room_offers
 """
 
 CATEGORY_RATE_SUMMARY_SQL = f"""
-WITH b AS ({_RULE_BASE}), l AS (
+WITH b AS ({RULE_BASE_SQL}), l AS (
   SELECT {best_sql('sc')} AS category_id,
          (contains(n, 'NONREFUNDABLE') OR contains(n, 'NO REEMBOLSABLE'))::INT AS nr FROM b)
 SELECT category_id, {name_sql('category_id')} AS category, count(*)::BIGINT AS offers,
@@ -95,7 +95,7 @@ SELECT offer_id, {stripped_sql(norm_sql('nombre'))} AS stripped FROM room_offers
 """
 
 RULE_CLASSIFY_SQL = f"""
-WITH b AS ({_RULE_BASE})
+WITH b AS ({RULE_BASE_SQL})
 SELECT offer_id, {best_sql('sc')} AS category_id, {name_sql(best_sql('sc'))} AS category FROM b
 """
 
@@ -125,7 +125,7 @@ FROM b GROUP BY rule_id, weighted_id
 _NAMES_LIST = "[" + ", ".join(_q(c) for c in ROOMS.categories) + "]"
 
 AMBIGUOUS_OFFERS_SQL = f"""
-WITH b AS ({_RULE_BASE})
+WITH b AS ({RULE_BASE_SQL})
 SELECT offer_id, nombre,
        list_filter(list_transform(range(14), lambda i: CASE WHEN sc[i + 1] > 0
                    THEN {_NAMES_LIST}[i + 1] END), lambda x: x IS NOT NULL) AS matched,
@@ -134,7 +134,7 @@ FROM b WHERE len(list_filter(sc, lambda x: x > 0)) >= 2
 """
 
 UNMATCHED_OFFERS_SQL = f"""
-WITH b AS ({_RULE_BASE})
+WITH b AS ({RULE_BASE_SQL})
 SELECT offer_id, nombre, n AS norm_text FROM b WHERE list_max(sc) = 0
 """
 
@@ -144,7 +144,7 @@ _FLAGS = ",\n  ".join(
 )
 
 LABEL_OFFERS_SQL = f"""
-WITH b AS ({_RULE_BASE}), r AS (SELECT o.offer_id, o.id, b.nombre, b.n, b.sc
+WITH b AS ({RULE_BASE_SQL}), r AS (SELECT o.offer_id, o.id, b.nombre, b.n, b.sc
                                FROM b JOIN room_offers o USING (offer_id))
 SELECT offer_id, id, nombre, {best_sql('sc')} AS category_id, {name_sql(best_sql('sc'))} AS category,
   length(coalesce(nombre, ''))::INT AS text_length,

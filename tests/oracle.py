@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("room_offers", "agencies", "audited_offers", "offer_feed", "class_scores",
-          "cluster_assignments", "cluster_names", "embeddings")
+          "cluster_assignments", "cluster_names", "embeddings", "rate_offers")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
