@@ -3,8 +3,8 @@
 Exact silhouettes and exact DBSCAN need every pairwise distance.  They are computed over
 *blocks*: points are hashed into blocks of bounded size, every (block, block) pair becomes
 one group of a grouped-map stage, and each task computes one block-pair distance matrix
-with NumPy and emits only aggregates (per point and cluster distance sums) or the few pairs
-within a radius.  No row-per-pair table is ever materialised, each task's memory is bounded
+with NumPy and emits only aggregates: distance sums or neighbour counts per point, or one link
+for each dense point.  No row-per-pair table is ever materialised, each task's memory is bounded
 by the block size, and the quadratic work is spread over the cluster.  For tables where
 quadratic work is unaffordable there are the sampled silhouette (a seeded sample scored
 against all points, with the sample broadcast) and LSH-based approximate DBSCAN.
@@ -93,14 +93,17 @@ def _with_blocks(points: DataFrame, n_points: int, block_size: int, key: str) ->
 
 
 def _pair_groups(points: DataFrame, blocks: int, cols: list[str]) -> DataFrame:
-    """Each point once as the left side of (its block, j) and once as the right side of
-    (i, its block), for every block i, j: block-pair groups without a join."""
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    left = points.select(F.col("_block").alias("_bl"), F.explode(others).alias("_br"),
-                         F.lit(True).alias("_left"), *cols)
-    right = points.select(F.explode(others).alias("_bl"), F.col("_block").alias("_br"),
-                          F.lit(False).alias("_left"), *cols)
-    return left.unionByName(right)
+    """Each point once for every pair of blocks that its own belongs to: groups without a join,
+    in which every two points meet exactly once."""
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")
+    return points.select("_block", other, *cols).withColumns(
+        {"_bl": F.least("_block", "_other"), "_br": F.greatest("_block", "_other")})
+
+
+def _sides(pdf: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, bool]:
+    """The two blocks of a group, and whether they are different ones."""
+    low, high = pdf["_bl"].iloc[0], pdf["_br"].iloc[0]
+    return pdf[pdf["_block"] == low], pdf[pdf["_block"] == high], low != high
 
 
 def _stack(series: pd.Series) -> np.ndarray:
@@ -115,41 +118,63 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(sq, 0.0))
 
 
-def _silhouette_sums(labellings: int, key: str):
+def _silhouette_sums(clusters: list[np.ndarray], key: str):
+    """Per point of a block pair, the summed distances to every cluster of every labelling."""
+    starts = np.cumsum([0, *map(len, clusters)])
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["_left"]]
-        right = pdf[~pdf["_left"]]
+        left, right, different = _sides(pdf)
         if left.empty or right.empty:
-            return pd.DataFrame({key: pd.Series([], dtype="int64"),
-                                 "_j": pd.Series([], dtype="int32"),
-                                 "cluster": pd.Series([], dtype="int32"),
-                                 "_sum": pd.Series([], dtype="float64"),
-                                 "_n": pd.Series([], dtype="int64")})
+            return pd.DataFrame({key: pd.Series([], dtype="int64"), "sums": pd.Series([], dtype="object")})
         d = _distances(_stack(left["vec"]), _stack(right["vec"]))
-        lk = left[key].to_numpy()
-        rk = right[key].to_numpy()
-        d[lk[:, None] == rk[None, :]] = 0.0
-        out = []
-        rlab = np.stack([np.asarray(v) for v in right["labels"]])
-        for j in range(labellings):
-            for c in np.unique(rlab[:, j]):
-                m = rlab[:, j] == c
-                s = d[:, m].sum(1)
-                n = m.sum() - (lk[:, None] == rk[None, m]).sum(1)
-                out.append(pd.DataFrame({key: lk, "_j": j, "cluster": int(c), "_sum": s,
-                                         "_n": n}))
+        d[left[key].to_numpy()[:, None] == right[key].to_numpy()[None, :]] = 0.0
+
+        def sums(distances: np.ndarray, others: pd.DataFrame) -> np.ndarray:
+            labels, member = np.stack(others["labels"].to_numpy()), np.zeros((len(others), starts[-1]))
+            for j, names in enumerate(clusters):
+                member[np.arange(len(others)), starts[j] + np.searchsorted(names, labels[:, j])] = 1
+            return distances @ member
+
+        out = [pd.DataFrame({key: left[key].to_numpy(), "sums": list(sums(d, right))})]
+        if different:
+            out.append(pd.DataFrame({key: right[key].to_numpy(), "sums": list(sums(d.T, left))}))
         return pd.concat(out, ignore_index=True)
 
     return run
 
 
+def _point_silhouettes(clusters: list[np.ndarray], sizes: list[np.ndarray]):
+    """Each point's silhouette per labelling, from its summed distances."""
+    starts = np.cumsum([0, *map(len, clusters)])
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            sums, labels = np.stack(pdf["sums"].to_numpy()), np.stack(pdf["labels"].to_numpy())
+            found, rows = np.zeros(labels.shape), np.arange(len(pdf))
+            for j, (names, size) in enumerate(zip(clusters, sizes)):
+                own = np.searchsorted(names, labels[:, j])
+                total = sums[:, starts[j]:starts[j + 1]]
+                others = total / size
+                others[rows, own] = np.inf
+                a, b = total[rows, own] / np.maximum(size[own] - 1, 1), others.min(axis=1)
+                top = np.maximum(a, b)
+                usable = (size[own] > 1) & (top > 0) & np.isfinite(b)
+                found[usable, j] = (b - a)[usable] / top[usable]
+            yield pd.DataFrame({"s": list(found)})
+
+    return run
+
+
 def silhouettes(points: DataFrame, label_cols: list[str], key: str = "vec_id",
                 block_size: int = BLOCK_SIZE) -> list[tuple[int, int, float | None]]:
     """Exact mean Euclidean silhouette of several labellings of the same points at once.
 
-    ``points`` holds key, vec and one integer column per labelling.  Returns, per labelling,
-    (points, clusters, silhouette); the silhouette is None unless 2 <= clusters <= points-1.
-    All labellings share one pass over the distance blocks.
+    ``points`` holds a unique key, vec and one integer column per labelling.  Returns, per
+    labelling, (points, clusters, silhouette); the silhouette is None unless 2 <= clusters <=
+    points-1.  All labellings share one pass over the distance blocks, each distance is
+    computed once, and a block pair returns one row of sums per point.
     """
     ship_library(points.sparkSession)
     pts = points.select(key, "vec", F.array(*[F.col(c).cast("int") for c in label_cols])
@@ -158,34 +183,17 @@ def silhouettes(points: DataFrame, label_cols: list[str], key: str = "vec_id",
         n = pts.count()
         if n == 0:
             return [(0, 0, None) for _ in label_cols]
+        # One row per cluster and labelling.
+        counts = sorted(pts.select(F.posexplode("labels").alias("j", "c")).groupBy("j", "c").count().collect())
+        clusters = [np.array([r["c"] for r in counts if r["j"] == j]) for j in range(len(label_cols))]
+        sizes = [np.array([r["count"] for r in counts if r["j"] == j]) for j in range(len(label_cols))]
         blocked, blocks = _with_blocks(pts, n, block_size, key)
-        groups = _pair_groups(blocked, blocks, [key, "vec", "labels"])
-        sums = groups.groupBy("_bl", "_br").applyInPandas(
-            _silhouette_sums(len(label_cols), key),
-            f"{key} long, _j int, cluster int, _sum double, _n long")
-        per = sums.groupBy(key, "_j", "cluster").agg(F.sum("_sum").alias("s"),
-                                                     F.sum("_n").alias("n"))
-        own = pts.select(key, F.posexplode("labels").alias("_j", "own"))
-        joined = per.join(own, [key, "_j"])
-        mean_d = F.try_divide(F.col("s"), F.col("n").cast("double"))
-        stats = joined.groupBy(key, "_j").agg(
-            F.max(F.when(F.col("cluster") == F.col("own"), mean_d)).alias("a"),
-            F.max(F.when(F.col("cluster") == F.col("own"), F.col("n"))).alias("n_own"),
-            F.min(F.when(F.col("cluster") != F.col("own"), mean_d)).alias("b"),
-        )
-        s = (F.when(F.coalesce(F.col("n_own"), F.lit(0)) == 0, F.lit(0.0))
-             .otherwise(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b"))))
-        scores = stats.select("_j", F.coalesce(s, F.lit(0.0)).alias("s"))
-        means = {r["_j"]: r["m"] for r in scores.groupBy("_j").agg(F.avg("s").alias("m")).collect()}
-        counts = pts.select(F.posexplode("labels").alias("_j", "c")).groupBy("_j").agg(
-            F.count_distinct("c").alias("k")).collect()
-        ks = {r["_j"]: int(r["k"]) for r in counts}
-        out = []
-        for j in range(len(label_cols)):
-            k = ks.get(j, 0)
-            ok = 2 <= k <= n - 1
-            out.append((n, k, float(means[j]) if ok and j in means else None))
-        return out
+        sums = _pair_groups(blocked, blocks, [key, "vec", "labels"]).groupBy("_bl", "_br").applyInPandas(
+            _silhouette_sums(clusters, key), f"{key} long, sums array<double>")
+        added = sums.groupBy(key).agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+        scores = added.join(pts.select(key, "labels"), key).mapInPandas(_point_silhouettes(clusters, sizes), "s array<double>")
+        means = scores.agg(*[F.avg(F.col("s")[j]) for j in range(len(label_cols))]).first()
+        return [(n, len(c), float(means[j]) if 2 <= len(c) <= n - 1 else None) for j, c in enumerate(clusters)]
     finally:
         pts.unpersist()
 
@@ -259,16 +267,66 @@ def silhouette_sampled(points: DataFrame, label_col: str, key: str = "vec_id",
 # --- DBSCAN --------------------------------------------------------------------------------------
 
 
+def _pairs(src, dst, **more) -> pd.DataFrame:
+    return pd.DataFrame({"src": np.asarray(src, np.int64), "dst": np.asarray(dst, np.int64), **more})
+
+
+def _near(pdf: pd.DataFrame, eps: float, key: str):
+    """Keys of both blocks, which of their points lie within eps, and whether the blocks differ."""
+    left, right, different = _sides(pdf)
+    if left.empty or right.empty:
+        return left, right, np.zeros((len(left), len(right)), bool), different
+    return left, right, _distances(_stack(left["vec"]), _stack(right["vec"])) <= eps, different
+
+
 def _neighbour_pairs(eps: float, key: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["_left"]]
-        right = pdf[~pdf["_left"]]
-        if left.empty or right.empty:
-            return pd.DataFrame({"src": pd.Series([], dtype="int64"),
-                                 "dst": pd.Series([], dtype="int64")})
-        d = _distances(_stack(left["vec"]), _stack(right["vec"]))
-        i, j = np.nonzero(d <= eps)
-        return pd.DataFrame({"src": left[key].to_numpy()[i], "dst": right[key].to_numpy()[j]})
+        left, right, near, different = _near(pdf, eps, key)
+        i, j = np.nonzero(near)
+        src, dst = left[key].to_numpy()[i], right[key].to_numpy()[j]
+        return pd.concat([_pairs(src, dst), _pairs(dst, src)]) if different else _pairs(src, dst)
+
+    return run
+
+
+def _neighbour_counts(eps: float, key: str):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        left, right, near, different = _near(pdf, eps, key)
+        out = [pd.DataFrame({"src": left[key].to_numpy(), "deg": near.sum(1)})]
+        if different:
+            out.append(pd.DataFrame({"src": right[key].to_numpy(), "deg": near.sum(0)}))
+        return pd.concat(out).astype("int64")
+
+    return run
+
+
+def _core_links(eps: float, key: str):
+    """Links that join the core points of a block pair, one per point, and the core neighbours of the
+    other points, which have few."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        left, right, near, different = _near(pdf, eps, key)
+        keys, other_keys = left[key].to_numpy(), right[key].to_numpy()
+        core, other_core = left["core"].to_numpy(bool), right["core"].to_numpy(bool)
+        i, j = np.nonzero(near & ~core[:, None] & other_core)
+        out = [_pairs(keys[i], other_keys[j], core=False)]
+        if different:
+            i, j = np.nonzero(near & core[:, None] & ~other_core)
+            out.append(_pairs(other_keys[j], keys[i], core=False))
+        keys, other_keys, near = keys[core], other_keys[other_core], near[np.ix_(core, other_core)]
+        label, other = keys.copy(), other_keys.copy()
+        if near.size:
+            most = np.iinfo(np.int64).max
+            while True:
+                new = np.minimum(label, np.where(near, other, most).min(1))
+                new_other = np.minimum(other, np.where(near, new[:, None], most).min(0))
+                if (new == label).all() and (new_other == other).all():
+                    break
+                label, other = new, new_other
+        out.append(_pairs(keys, label, core=True))
+        if different:
+            out.append(_pairs(other_keys, other, core=True))
+        found = pd.concat(out, ignore_index=True)
+        return found[(found["src"] != found["dst"])]
 
     return run
 
@@ -284,6 +342,25 @@ def exact_neighbours(points: DataFrame, eps: float, key: str = "vec_id",
         _neighbour_pairs(eps, key), "src long, dst long")
 
 
+def exact_core_links(points: DataFrame, eps: float, min_samples: int, key: str = "vec_id",
+                     block_size: int = BLOCK_SIZE) -> tuple[DataFrame, DataFrame]:
+    """Core points (``c``) and the links (``src``, ``dst``, ``core``) that clusters need, without all pairs.
+
+    Neighbours are counted inside the block pairs.  A second pass returns, per block pair, one link
+    for each core point and the core neighbours of other points: fewer than ``min_samples`` each.
+    """
+    ship_library(points.sparkSession)
+    blocked, blocks = _with_blocks(points.select(key, "vec"), max(points.count(), 1), block_size, key)
+    counted = _pair_groups(blocked, blocks, [key, "vec"]).groupBy("_bl", "_br").applyInPandas(
+        _neighbour_counts(eps, key), "src long, deg long")
+    core = counted.groupBy("src").agg(F.sum("deg").alias("deg")).where(F.col("deg") >= min_samples).select(F.col("src").alias("c"))
+    core = core.checkpoint()
+    marked = blocked.join(core, F.col(key) == F.col("c"), "left").withColumn("core", F.col("c").isNotNull())
+    links = _pair_groups(marked, blocks, [key, "vec", "core"]).groupBy("_bl", "_br").applyInPandas(
+        _core_links(eps, key), "src long, dst long, core boolean")
+    return core, links.checkpoint()
+
+
 def _bucket_pairs(eps: float | None, key: str):
     """Pairs (src < dst) of one group that share its table's cell and that of no earlier table."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -409,27 +486,24 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, key: str = "vec_id",
     least ``min_samples``.  Core points linked by neighbour pairs form clusters; a non-core
     point with a core neighbour joins the lowest-numbered such cluster.
     """
-    pairs = neighbours if neighbours is not None else exact_neighbours(points, eps, key)
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-        core = counts.where(F.col("deg") >= min_samples).select(F.col("src").alias("c"))
-        core = core.persist(StorageLevel.MEMORY_AND_DISK)
-        core_edges = (pairs.join(core, pairs["src"] == core["c"]).drop("c")
-                      .join(core.withColumnRenamed("c", "c2"), F.col("dst") == F.col("c2"))
-                      .select("src", "dst"))
-        core_self = core.select(F.col("c").alias("src"), F.col("c").alias("dst"))
-        comps = connected_components(core_edges.unionByName(core_self))
-        ids = cluster_numbers(comps)
-        core_cluster = comps.join(ids, "label").select(F.col("v").alias(key), "cluster")
-        border = (pairs.join(core_cluster.withColumnRenamed(key, "dst"), "dst")
-                  .groupBy(F.col("src").alias(key)).agg(F.min("cluster").alias("bc")))
-        out = (points.select(key).join(core_cluster, key, "left").join(border, key, "left")
-               .select(key, F.coalesce("cluster", "bc", F.lit(NOISE)).cast("int")
-                       .alias("cluster")))
-        return out.checkpoint()
-    finally:
-        pairs.unpersist()
+    ensure_checkpoint_dir(points.sparkSession)
+    if neighbours is None:
+        core, links = exact_core_links(points, eps, min_samples, key)
+    else:
+        pairs = neighbours.checkpoint()
+        core = (pairs.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") >= min_samples)
+                .select(F.col("src").alias("c")).checkpoint())
+        links = (pairs.join(core, pairs["dst"] == core["c"]).drop("c")
+                 .join(core, F.col("src") == F.col("c"), "left").select("src", "dst", F.col("c").isNotNull().alias("core")))
+    selves = core.select(F.col("c").alias("src"), F.col("c").alias("dst"))
+    comps = connected_components(links.where("core").select("src", "dst").unionByName(selves))
+    ids = cluster_numbers(comps)
+    core_cluster = comps.join(ids, "label").select(F.col("v").alias(key), "cluster")
+    border = (links.where("NOT core").join(core_cluster.withColumnRenamed(key, "dst"), "dst")
+              .groupBy(F.col("src").alias(key)).agg(F.min("cluster").alias("bc")))
+    out = (points.select(key).join(core_cluster, key, "left").join(border, key, "left")
+           .select(key, F.coalesce("cluster", "bc", F.lit(NOISE)).cast("int").alias("cluster")))
+    return out.checkpoint()
 
 
 # --- PCA and the cluster forest -----------------------------------------------------------------
