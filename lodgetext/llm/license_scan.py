@@ -118,23 +118,34 @@ cc-by-sa          | cc        | cc by sa( [1-4] [05])?
 cc-by-sa          | creative  | creative commons attribution share ?alike( [1-4] [05])?
 cc-by-nd          | cc        | cc by nd( [1-4] [05])?
 cc-by-nd          | creative  | creative commons attribution no ?deriv(ative)?s( works)?( [1-4] [05])?
-cc-by             | cc        | cc by( [1-4] [05])?
+cc-by             | cc        | cc by [1-4] [05]
+cc-by             | cc        | cc by
 cc-by             | creative  | creative commons attribution( [1-4] [05])?
 """
 
 # Forms of a statement in order of priority: confidence | pattern around the licence's name.
+_GRANTED = "(licen[cs]ed|released|distributed|published|available|provided|covered|governed)( to you)?"
+_TERMS = "( the)?( terms( and conditions)? of)?( the)?"
 FORMS = [
     (1.0, "spdx license identifier {name}"),
-    (0.9, "(licen[cs]ed|released|distributed|published|available|provided|covered|governed)( to you)? (under|by)"
-          "( the)?( terms( and conditions)? of)?( the)? {name}( international)?( public)?( licen[cs]e)?"),
+    (0.9, _GRANTED + " under" + _TERMS + " {name}( international)?( public)?( licen[cs]e)?"),
+    (0.9, _GRANTED + " by" + _TERMS + " {name}( international)?( public)? licen[cs]e"),
     (0.7, "{name}( international)? licen[cs]e"),
     (0.6, "licen[cs]e {name}"),
-    (0.6, "{name}"),  # a full name with the word license in it
+    (0.6, "under( the)? (mit|bsd|isc|apache|gpl|lgpl|mpl)( licen[cs]e)?( version)?( [1-4])?( [0-5])? (or|and)( the)? {name}( licen[cs]e)?"),
+    # For names that are nothing else: those with the word license in them, and the marked ones.
+    (0.9, _GRANTED + " by" + _TERMS + " {name}"),
+    (0.6, "{name}"),
 ]
 
+ALONE_FORMS = [form for _, form in FORMS[-2:]]
+# Names with a version or a condition that stand for a licence without any other word.
+ALONE_NAMES = r"cc by (nc|sa|nd|\[)|creative commons|\(creative commons|\(gnu \)\?[al]?gpl\( version"
+
 # Whole statements that name no licence: label | keyword | confidence | pattern.
 STATEMENTS = """
 all-rights-reserved | reserved   | 0.8 | all rights reserved
+artistic            | artistic   | 0.6 | the artistic license
 public-domain       | domain     | 0.8 | (released|dedicated|placed|is|are) (in|into|to) the public domain
 proprietary         | proprietary | 0.7 | proprietary and confidential
 mit                 | hereby     | 0.9 | permission is hereby granted free of charge to any person obtaining a copy
@@ -165,7 +176,7 @@ def signature_rules() -> list[Rule]:
     cells = [[c.strip() for c in line.split(" | ")] for line in LICENSES.strip().splitlines()]
     rules = [(label, keyword, score, form.format(name=f"({name})"))
              for score, form in FORMS for label, keyword, name in cells
-             if form != "{name}" or "license" in name]
+             if form not in ALONE_FORMS or "license" in name and label != "artistic" or re.match(ALONE_NAMES, name)]
     for line in STATEMENTS.strip().splitlines():
         label, keyword, score, pattern = (c.strip() for c in line.split(" | "))
         rules.append((label, keyword, float(score), pattern))

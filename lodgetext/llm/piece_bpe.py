@@ -116,9 +116,18 @@ class PieceEncoder:
         return self.model.decode(ids.tolist())
 
 
+# Texts that a model changes before encoding if it has normalisation rules of its own.
+_CHANGED_BY_RULES = ["a  b", " a", "a ", "ﬁ", "Ａ", "A", "\t", "a\nb"]
+
+
 @lru_cache(maxsize=2)
 def piece_encoder(file: TokenizerFile) -> PieceEncoder:
-    return PieceEncoder(file)
+    """The encoder of a model, which must take texts as they are."""
+    encoder = PieceEncoder(file)
+    for text in _CHANGED_BY_RULES:
+        if encoder.encode(text).tolist() != encoder.model.encode(text):
+            raise ValueError(f"{file.name}: the model changes {text!r} before encoding, which this encoder does not do")
+    return encoder
 
 
 def encode_documents(docs: DataFrame, tokenizer: TokenizerFile, id_col: str = "doc_id",

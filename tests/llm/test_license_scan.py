@@ -55,6 +55,20 @@ def test_names_without_a_version(spark):
         {text: {label} for text, label in expected.items()}
 
 
+def test_statements_and_everyday_sentences(spark):
+    """Made-up sentences, of which some name a licence and some only look like it."""
+    expected = {
+        "The study was published by MIT": set(), "The award was covered by Ruby": set(),
+        "He took artistic license with the truth": set(), "Please cc by noon": set(), "Apache 2.4 is a server": set(),
+        "CC BY-SA 3.0": {"cc-by-sa"}, "CC BY 4.0": {"cc-by"}, "(c) 2020, GPL version 3": {"gpl-3"},
+        "Dual licensed under MIT or Apache-2.0": {"mit", "apache-2"}, "under the MIT license or the GPL": {"mit", "gpl"},
+        "covered by the MIT license": {"mit"}, "governed by the Apache License, Version 2.0": {"apache-2"},
+        "released under the Artistic License": {"artistic"},
+    }
+    found = by_id(scan_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")))
+    assert {text: {d["label"] for d in found[k]["found"]} for k, text in enumerate(expected)} == expected
+
+
 def _shortest(pattern: str) -> set[str]:
     """The texts of every alternative of a rule's pattern, without its optional parts."""
     def sequence(at: int) -> tuple[set[str], int]:

@@ -1,11 +1,12 @@
 import random
 
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from lodgetext.llm.piece_bpe import PieceEncoder, decode_documents, encode_documents
+from lodgetext.llm.piece_bpe import PieceEncoder, decode_documents, encode_documents, piece_encoder
 from lodgetext.llm.token_counts import count_tokens
-from lodgetext.llm.tokenizers_io import read_tokenizer, token_counter
+from lodgetext.llm.tokenizers_io import TokenizerFile, read_tokenizer, token_counter
 
 from .conftest import by_id
 
@@ -26,6 +27,17 @@ def test_piece_encoder_equals_the_library():
         assert encoder.decode(ids) == encoder.model.decode(ids.tolist())
 
 
+def test_model_with_rules_of_its_own_is_refused():
+    file = read_tokenizer("piece_bpe_32k.model")
+    assert piece_encoder(file).model.encode("a  b") != piece_encoder(file).model.encode("a b")
+    at = file.content.rindex(b"identity")
+    keeps, removes = b"\x20\x00", b"\x20\x01"     # the flag that removes extra white space
+    changed = file.content[:at] + file.content[at:].replace(keeps, removes, 1)
+    assert changed != file.content
+    with pytest.raises(ValueError, match="changes .* before encoding"):
+        piece_encoder(TokenizerFile("changed.model", changed))
+
+
 def test_documents_make_a_round_trip(odd_docs, no_docs, repeated_docs):
     file = read_tokenizer("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_proto=file.content)
