@@ -17,7 +17,7 @@ from lodgetext.llm.tokenizers_io import TokenizerFile
 from lodgetext.session import ship_library
 
 SPACE = "▁"
-REMEMBERED = 300_000  # encoded units, and tested pairs, that one Python worker keeps
+REMEMBERED = 200_000  # encoded units, and tested pairs, that one Python worker keeps
 
 
 class PieceEncoder:
