@@ -52,6 +52,12 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(found.getPath().getParent()) for found in files.globStatus(where) or [])
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for those that the calling run has written itself."""
+    files, where = _file_system(spark, path)
+    files.delete(where, True)
+
+
 def require_columns(df: DataFrame, *columns: str) -> DataFrame:
     """Fail fast, from the schema alone, if any of the columns is missing."""
     missing = [c for c in columns if c not in df.columns]
