@@ -94,6 +94,17 @@ def decompose_hangul(text: Column) -> Column:
     return F.when(text.rlike("[\uac00-\ud7a3]"), F.array_join(F.transform(pieces, letters), "")).otherwise(text)
 
 
+def match_text(col: Column | str) -> Column:
+    """Normalised text by which equal texts are found, however their Korean is composed."""
+    return decompose_hangul(normalize(col))
+
+
+def utc_month(time: Column | str) -> Column:
+    """First day of the calendar month in UTC, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+    return F.trunc(day, "month")
+
+
 def clean_text(col: Column | str) -> Column:
     """Light cleaning before embedding: outer white space stripped, then lower-cased."""
     stripped = F.regexp_replace(

@@ -89,7 +89,7 @@ def labelling_batch(offers: DataFrame, audits: DataFrame, size: int = 5000, seed
 
     Texts are drawn by a seeded hash, so the batch does not depend on partitions or row counts.
     """
-    seen = audits.where("category_real IS NOT NULL").select(T.normalize("nombre").alias("norm_text")).distinct()
+    seen = audits.where("category_real IS NOT NULL").select(T.match_text("nombre").alias("norm_text")).distinct()
     pool = text_frequency(offers).where("norm_text != ''").join(seen, "norm_text", "left_anti")
     by_hash = Window.partitionBy("category_id").orderBy(F.xxhash64(F.lit(seed), "norm_text"), "norm_text")
     drawn = pool.withColumn("_turn", F.row_number().over(by_hash)).where(F.col("_turn") <= size)

@@ -109,12 +109,14 @@ class TfidfFeatures:
     """A fitted vocabulary with smoothed IDF weights; transforms terms into unit vectors.
 
     The vocabulary is bounded (``size`` terms), so it is collected to the driver and shipped
-    to executors inside the vectoriser; vectorising a row is then a narrow map.
+    to executors inside the vectoriser; vectorising a row is then a narrow map.  With
+    ``unit=False`` the vectors keep their length.
     """
 
-    def __init__(self, terms: list[str], idf: list[float]):
+    def __init__(self, terms: list[str], idf: list[float], unit: bool = True):
         self.terms = terms
         self.idf = idf
+        self.unit = unit
 
     @staticmethod
     def fit(df: DataFrame, terms_col: str = "terms", size: int = VOCAB_SIZE) -> "TfidfFeatures":
@@ -133,15 +135,18 @@ class TfidfFeatures:
                                                   outputCol="_tf")
         scale = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_tf",
                                    outputCol="_tfidf")
+        if not self.unit:
+            return scale.transform(cv.transform(df)).drop("_tf").withColumnRenamed("_tfidf", out)
         norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol=out)
         return norm.transform(scale.transform(cv.transform(df))).drop("_tf", "_tfidf")
 
     def to_json(self) -> dict:
-        return {"terms": self.terms, "idf": self.idf}
+        return {"terms": self.terms, "idf": self.idf, "unit": self.unit}
 
     @staticmethod
     def from_json(data: dict) -> "TfidfFeatures":
-        return TfidfFeatures(list(data["terms"]), [float(v) for v in data["idf"]])
+        return TfidfFeatures(list(data["terms"]), [float(v) for v in data["idf"]],
+                             data.get("unit", True))
 
 
 def tfidf_long(df: DataFrame, vocab: DataFrame, n_rows: Column | int, key: str = "offer_id",

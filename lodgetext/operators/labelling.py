@@ -78,7 +78,7 @@ def normalized(df: DataFrame, key: str = "offer_id", text_col: str = "nombre") -
     """Key, normalised text and a flag for a missing text."""
     return df.select(
         key,
-        T.decompose_hangul(T.normalize(F.col(text_col))).alias("norm_text"),
+        T.match_text(text_col).alias("norm_text"),
         F.col(text_col).isNull().alias("text_error"),
     )
 
@@ -159,7 +159,7 @@ def ambiguous_rows(df: DataFrame, key: str = "offer_id", text_col: str = "nombre
 def unmatched_rows(df: DataFrame, key: str = "offer_id", text_col: str = "nombre",
                    taxonomy: Taxonomy = ROOMS) -> DataFrame:
     """Rows whose text matches no keyword and only falls to the default category."""
-    x = df.select(key, text_col).withColumn("norm_text", T.normalize(F.col(text_col)))
+    x = df.select(key, text_col).withColumn("norm_text", T.match_text(text_col))
     x = with_rule_scores(x, taxonomy=taxonomy, norm_col="norm_text")
     x = fence(x.withColumn("_top", F.array_max(F.col(_SCORES))))
     return x.where(F.col("_top") == 0).select(key, text_col, "norm_text")

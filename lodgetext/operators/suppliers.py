@@ -100,7 +100,7 @@ def text_frequency(df: DataFrame, text_col: str = "nombre", group_col: str = "id
     once per distinct text after the shuffle instead of once per row.
     """
     pairs = (
-        df.select(T.normalize(F.col(text_col)).alias("norm_text"), group_col)
+        df.select(T.match_text(text_col).alias("norm_text"), group_col)
         .groupBy("norm_text", group_col)
         .agg(F.count(F.lit(1)).alias("n"))
     )

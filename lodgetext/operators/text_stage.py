@@ -32,7 +32,7 @@ class TextNormalizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadab
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         text = F.col(self.getInputCol())
-        return dataset.withColumns({self.getOutputCol(): T.decompose_hangul(T.normalize(text)),
+        return dataset.withColumns({self.getOutputCol(): T.match_text(text),
                                     self.getOrDefault(self.errorCol): text.isNull()})
 
 
