@@ -55,9 +55,10 @@ def inspect_clusters(assignments: DataFrame, offers: DataFrame, n: int = 10,
     """Per (run, cluster): distinct offers and the texts of its n lowest existing offers."""
     a = distinct_assignments(assignments)
     sizes = a.groupBy("run_id", "cluster").agg(F.count_distinct(key).alias("size"))
-    existing = a.join(offers.select(key, text_col), key, "inner")
     w = Window.partitionBy("run_id", "cluster").orderBy(key)
-    first_n = existing.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    # Only ids are sorted; the few that are chosen then fetch their texts.
+    first_n = (a.join(offers.select(key), key, "left_semi").withColumn("_rn", F.row_number().over(w))
+               .where(F.col("_rn") <= n).join(offers.select(key, text_col), key))
     examples = first_n.groupBy("run_id", "cluster").agg(
         F.array_sort(F.collect_list(F.struct(F.col(key), F.col(text_col)))).alias("_ex"))
     out = sizes.join(examples, ["run_id", "cluster"], "left")

@@ -149,24 +149,17 @@ class TfidfFeatures:
                              data.get("unit", True))
 
 
-def tfidf_long(df: DataFrame, vocab: DataFrame, n_rows: Column | int, key: str = "offer_id",
+def tfidf_long(df: DataFrame, vocab: DataFrame, n_rows: int, key: str = "offer_id",
                terms_col: str = "terms") -> DataFrame:
     """(key, term, weight) for every vocabulary term of every row, rows at unit length.
 
-    Counts are taken per row with array functions, vocabulary terms are found by a join with
-    the vocabulary (at most ``VOCAB_SIZE`` rows, broadcast), and the row norm is a window
-    over the row's own terms.  Rows are repartitioned once by key so the window needs no
-    further exchange.
+    Each row is weighted by itself: nothing but the vocabulary's counts crosses the network.
     """
-    per_row = df.select(key, F.explode(
-        F.transform(F.array_distinct(F.col(terms_col)),
-                    lambda t: F.struct(t.alias("term"),
-                                       F.size(F.filter(F.col(terms_col), lambda u: u == t))
-                                       .alias("tf")))).alias("p")).select(key, "p.term", "p.tf")
-    v = vocab.select("term", "docs")
-    joined = per_row.join(F.broadcast(v), "term", "inner")
-    n = n_rows if isinstance(n_rows, Column) else F.lit(int(n_rows))
-    raw = joined.select(key, "term",
-                        (F.col("tf") * (F.log((n + 1) / (F.col("docs") + 1)) + 1.0)).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key)))
-    return raw.repartition(key).select(key, "term", (F.col("w") / norm).alias("weight"))
+    found = vocab.orderBy("rank").collect()  # at most VOCAB_SIZE terms
+    tfidf = TfidfFeatures([r["term"] for r in found], [smooth_idf(n_rows, r["docs"]) for r in found])
+    if not found:
+        return df.select(key, F.lit("").alias("term"), F.lit(0.0).alias("weight")).where("false")
+    rows = tfidf.transform(df, terms_col, "_v").select(key, F.unwrap_udt("_v").alias("_v"))
+    terms = F.split(F.lit("\n".join(tfidf.terms)), "\n")  # terms hold no line breaks
+    return rows.select(key, F.inline(F.arrays_zip("_v.indices", "_v.values")).alias("_i", "weight")).select(
+        key, F.element_at(terms, F.col("_i") + 1).alias("term"), "weight")
