@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +20,33 @@ UNKNOWN = "und"
 GRAM_BUCKETS = 1 << 16
 MOST_GRAMS = 200      # a longer text counts like this many independent letter grams
 AT_ONCE = 32          # languages whose counts or scores are worked on together, to bound memory
+IN_MEMORY = 256       # languages whose frequencies a task holds (0.26 MB each); more take further passes
+RULED_OUT = 30.0      # a text rules out languages whose log-likelihood is this far below its best
 PRIOR_ROWS = 20.0     # weight of the wider level's shares, in rows, when a level is smoothed
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of hashed byte trigrams per language; the last row is all zeros."""
+    """Languages, and a table of their hashed byte trigrams: ``language`` (its place), ``bucket``, ``n``."""
 
     languages: tuple[str, ...]
-    log_probability: np.ndarray
+    counts: DataFrame
+
+    def log_probabilities(self, first: int) -> np.ndarray:
+        """Smoothed log-frequencies (bucket by language) of the IN_MEMORY languages from ``first`` on.
+
+        The last row, for places without a trigram, is all zeros.
+        """
+        last = min(first + IN_MEMORY, len(self.languages))
+        table = np.zeros((GRAM_BUCKETS + 1, last - first), np.float32)
+        for start in range(first, last, AT_ONCE):
+            end = min(start + AT_ONCE, last)
+            some = self.counts.where(F.col("language").between(start, end - 1)).toPandas()
+            counts = np.full((GRAM_BUCKETS + 1, end - start), 0.5)
+            counts[some["bucket"], some["language"] - start] += some["n"]
+            table[:, start - first:end - first] = np.log(counts / counts.sum(axis=0))
+        table[GRAM_BUCKETS] = 0.0
+        return table
 
 
 def _gram_buckets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,7 +106,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sizes = {r["language"]: r["count"] for r in
              labelled.where("language IS NOT NULL").groupBy("language").count().collect()}
     if not sizes:
-        return LanguageModel((UNKNOWN,), np.zeros((GRAM_BUCKETS + 1, 1), np.float32))
+        return LanguageModel((UNKNOWN,), spark.createDataFrame([], "language int, bucket int, n long"))
     languages = tuple(sorted(sizes))
     lots = 1 << 30
     parts = spark.createDataFrame(
@@ -97,14 +116,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     counted = staged(chosen.select("text", F.col("place").alias("language"))
                      .mapInArrow(_count_grams, "language int, bucket int, n long")
                      .groupBy("language", "bucket").agg(F.sum("n").alias("n")))
-    table = np.zeros((GRAM_BUCKETS + 1, len(languages)), np.float32)
-    for first in range(0, len(languages), AT_ONCE):
-        some = counted.where(F.col("language").between(first, first + AT_ONCE - 1)).toPandas()
-        counts = np.full((GRAM_BUCKETS + 1, min(AT_ONCE, len(languages) - first)), 0.5)
-        counts[some["bucket"], some["language"] - first] += some["n"]
-        table[:, first:first + AT_ONCE] = np.log(counts / counts.sum(axis=0))
-    table[GRAM_BUCKETS] = 0.0
-    return LanguageModel(languages, table)
+    return LanguageModel(languages, counted)
 
 
 def _language(column: str) -> Column:
@@ -123,6 +135,48 @@ def page_evidence(pages: DataFrame, url_col: str = "url", html_col: str = "html"
                           "suffix": F.regexp_extract("host", r"\.([^.]+)$", 1)}))
 
 
+def _weigh(rows: DataFrame, table: Broadcast, first: int, final: bool) -> DataFrame:
+    """Adds the table's languages, numbered from ``first``, to those that each text may be in.
+
+    ``likely`` holds log-likelihoods; the ``final`` pass turns them into shares and drops the text.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = table.value
+        for batch in batches:
+            for some in slices(batch, "text"):
+                grams, letter, borders = _gram_buckets(some.column("text"))
+                fit, filled = np.zeros((len(some), frequency.shape[1])), np.diff(borders) > 0
+                if filled.any():
+                    for k in range(0, frequency.shape[1], AT_ONCE):
+                        fit[filled, k:k + AT_ONCE] = np.add.reduceat(
+                            frequency[:, k:k + AT_ONCE][grams], borders[:-1][filled], axis=0, dtype=np.float64)
+                count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[borders])
+                n = count(grams < GRAM_BUCKETS)
+                fit *= (np.minimum(n, MOST_GRAMS) / np.maximum(n, 1))[:, None]
+                row, language = np.nonzero((count(letter) > 0)[:, None] & (fit >= fit.max(axis=1, keepdims=True) - RULED_OUT))
+                before = some.column("likely")
+                known = before.flatten()
+                value = np.concatenate([known.field("share"), fit[row, language]])
+                language = np.concatenate([known.field("language"), language + first])
+                row = np.concatenate([pc.list_parent_indices(before), row])
+                best = np.full(len(some), -np.inf)
+                np.maximum.at(best, row, value)
+                stay = np.flatnonzero(value >= best[row] - RULED_OUT)
+                stay = stay[np.argsort(row[stay], kind="stable")]
+                row, language, value = row[stay], language[stay], value[stay]
+                if final:
+                    value = np.exp(value - best[row])
+                    value /= np.bincount(row, value, len(some))[row]
+                starts = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(some)))])
+                likely = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array(language, pa.int32()), pa.array(value, pa.float64())], ["language", "share"]))
+                kept = some.drop_columns(["likely", "text"] if final else ["likely"])
+                yield pa.RecordBatch.from_arrays([*kept.columns, likely], [*kept.schema.names, "likely"])
+
+    order = [c for c in rows.columns if c != "likely" and not (final and c == "text")]
+    return rows.mapInArrow(run, rows.select(*order, "likely").schema)
+
+
 def identify_languages(rows: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
                        declared_col: str | None = None, host_col: str | None = None,
                        site_col: str | None = None, suffix_col: str | None = None,
@@ -134,73 +188,58 @@ def identify_languages(rows: DataFrame, model: LanguageModel, id_col: str = "doc
     shares.  Shares come from grouped sums of the text-only posteriors over all rows: a
     host's are smoothed by its site's, and those by the overall ones.  Columns not named, or
     null or empty in a row, are no evidence.  A row is accepted if it has a letter and its
-    best language reaches ``least_confidence``; otherwise its language is ``und``.
-    Repeated rows get a row each and count each time.
+    best language reaches ``least_confidence``; otherwise its language is ``und``.  Rows
+    without a letter have confidence 0.  Repeated rows get a row each and count each time.
+
+    A row holds only the languages that its text does not rule out, and a task the
+    frequencies of IN_MEMORY languages, so memory does not grow with the model.
     """
     spark = rows.sparkSession
     ship_library(spark)
-    languages, shared = model.languages, spark.sparkContext.broadcast(model.log_probability)
+    languages = model.languages
     claim = lambda column: F.nullif(F.col(column).cast("string"), F.lit("")) if column else F.lit(None).cast("string")
-    input_rows = rows.select(
+    scored = rows.select(
         F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), claim(host_col).alias("host"),
         claim(site_col).alias("site"), claim(suffix_col).alias("suffix"),
-        (_language(declared_col) if declared_col else claim(None)).alias("declared"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch in batches:
-            for some in slices(batch, "text"):
-                grams, letter, borders = _gram_buckets(some.column("text"))
-                sums, filled = np.zeros((len(some), table.shape[1])), np.diff(borders) > 0
-                if filled.any():
-                    for k in range(0, table.shape[1], AT_ONCE):
-                        sums[filled, k:k + AT_ONCE] = np.add.reduceat(
-                            table[:, k:k + AT_ONCE][grams], borders[:-1][filled], axis=0, dtype=np.float64)
-                count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[borders])
-                n = count(grams < GRAM_BUCKETS)
-                fit = sums * (np.minimum(n, MOST_GRAMS) / np.maximum(n, 1))[:, None]
-                share = np.exp(fit - fit.max(axis=1, keepdims=True))
-                share = np.maximum(share / share.sum(axis=1, keepdims=True), 1e-30)
-                starts = pa.array(np.arange(0, share.size + 1, share.shape[1], dtype=np.int32))
-                kept = some.drop_columns("text")
-                yield pa.RecordBatch.from_arrays(
-                    [*kept.columns, pa.array(count(letter) > 0), pa.ListArray.from_arrays(starts, pa.array(share.reshape(-1)))],
-                    [*kept.schema.names, "letters", "by_text"])
-
-    kind = input_rows.schema["id"].dataType.simpleString()
-    scored = staged(input_rows.mapInArrow(run, f"id {kind}, host string, site string, suffix string, declared string, "
-                                               "letters boolean, by_text array<double>"))
-    sums = [F.sum(F.get("by_text", F.lit(k))) for k in range(len(languages))]
-    speaking = scored.where("letters")
-    total = speaking.agg(F.array(*sums).alias("s"), F.count(F.lit(1)).alias("n")).first()
-    overall = [(s or 0.0) + 1.0 for s in total["s"]]
-    overall = F.array(*(F.lit(s / sum(overall)) for s in overall))
-
-    def shares(keys: list[str], wider: Column | str, joined: DataFrame | None = None) -> DataFrame:
-        """Language shares by key, smoothed towards ``wider``."""
-        groups = speaking.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(
-            F.array(*sums).alias("sums"), F.count(F.lit(1)).alias("rows"))
-        groups = groups.join(joined, keys[1], "left") if joined is not None else groups
-        smooth = F.zip_with("sums", F.coalesce(wider, overall), lambda s, w: s + PRIOR_ROWS * w)
-        return staged(groups.select(*keys, F.transform(smooth, lambda s: s / (F.col("rows") + PRIOR_ROWS))
-                                    .alias(f"by_{keys[0]}")))
-
-    by_site = shares(["site"], overall)
-    by_host = shares(["host", "site"], F.col("by_site"), by_site).drop("site") if site_col else \
-        shares(["host"], overall)
-    found = scored.join(by_host, "host", "left") if host_col else scored.withColumn("by_host", overall)
-    terms = ["by_text", F.coalesce("by_host", overall)]
-    for column, given in (("declared", declared_col), ("suffix", suffix_col)):
-        if given:
-            found = found.join(shares([column], overall), column, "left")
-            terms.append(F.zip_with(F.coalesce(f"by_{column}", overall), overall, lambda s, o: s / o))
-    found = found.withColumn("product", reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x * y), terms))
-    found = found.withColumn("best", F.array_max("product")).withColumn(
-        "confidence", F.col("best") / F.aggregate("product", F.lit(0.0), lambda a, x: a + x))
-    names = F.array(*(F.lit(name) for name in languages))
-    name_of = lambda column, value: F.element_at(names, F.array_position(column, value).cast("int"))
-    accepted = F.col("letters") & (F.col("confidence") >= least_confidence) & (name_of("product", F.col("best")) != UNKNOWN)
-    return found.select(
-        "id", F.when(accepted, name_of("product", F.col("best"))).otherwise(UNKNOWN).alias("language"), "confidence",
-        F.when(F.col("letters"), name_of("by_text", F.array_max("by_text"))).alias("text_language"),
-        accepted.alias("accepted"))
+        (_language(declared_col) if declared_col else claim(None)).alias("declared"),
+        F.array().cast("array<struct<language: int, share: double>>").alias("likely"))
+    for first in range(0, len(languages), IN_MEMORY):
+        table = spark.sparkContext.broadcast(model.log_probabilities(first))
+        scored = staged(_weigh(scored, table, first, final=first + IN_MEMORY >= len(languages)))
+        table.destroy()
+
+    total = dict(scored.select(F.inline("likely")).groupBy("language").agg(F.sum("share")).collect())
+    usual = [total.get(k, 0.0) + 1.0 for k in range(len(languages))]
+    usual = F.lit([n / sum(usual) for n in usual])
+    found = scored.withColumn("likely", F.transform("likely", lambda x: F.struct(
+        x.language.alias("language"), x.share.alias("share"), F.get(usual, x.language).alias("usual"))))
+    given = [key for key, column in (("site", site_col), ("host", host_col), ("declared", declared_col),
+                                     ("suffix", suffix_col)) if column]
+    for key in given:
+        sums = (scored.where(F.col(key).isNotNull()).select(key, F.inline("likely"))
+                .groupBy(key, "language").agg(F.sum("share").alias("share")))
+        found = found.join(staged(sums.groupBy(key).agg(  # one entry per language at most
+            F.map_from_entries(F.collect_list(F.struct("language", "share"))).alias(f"{key}_shares"),
+            F.sum("share").alias(f"{key}_rows"))), key, "left")
+
+    def share(key: str, language: Column, wider: Column) -> Column:
+        """A language's share among the rows with the same ``key``, smoothed towards ``wider``."""
+        if key not in given:
+            return wider
+        seen = F.coalesce(F.try_element_at(f"{key}_shares", language), F.lit(0.0))
+        return (seen + PRIOR_ROWS * wider) / (F.coalesce(f"{key}_rows", F.lit(0.0)) + PRIOR_ROWS)
+
+    def posterior(x: Column) -> Column:
+        place = share("host", x.language, share("site", x.language, x.usual))
+        claims = share("declared", x.language, x.usual) / x.usual * share("suffix", x.language, x.usual) / x.usual
+        return F.struct((x.share * place * claims).alias("weight"), (-x.language).alias("order"))
+
+    found = found.withColumn("posterior", F.transform("likely", posterior)).withColumn("best", F.array_max("posterior"))
+    confidence = F.col("best.weight") / F.aggregate("posterior", F.lit(0.0), lambda total, x: total + x.weight)
+    by_text = F.array_max(F.transform("likely", lambda x: F.struct(x.share.alias("share"), (-x.language).alias("order"))))
+    name = lambda order: F.get(F.lit(list(languages)), -order)
+    found = found.select("id", F.coalesce(confidence, F.lit(0.0)).alias("confidence"),
+                         name(F.col("best.order")).alias("name"), name(by_text["order"]).alias("text_language"))
+    accepted = F.coalesce((F.col("confidence") >= least_confidence) & (F.col("name") != UNKNOWN), F.lit(False))
+    return found.select("id", F.when(accepted, F.col("name")).otherwise(UNKNOWN).alias("language"), "confidence",
+                        "text_language", accepted.alias("accepted"))
