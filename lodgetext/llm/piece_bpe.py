@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -20,6 +20,24 @@ SPACE = "▁"
 REMEMBERED = 300_000  # encoded units, and tested pairs, that one Python worker keeps
 
 
+class Remembered(dict):
+    """Values of a function by its argument; when half of ``most`` are new, the unused ones go."""
+
+    def __init__(self, function: Callable, most: int):
+        super().__init__()
+        self.function, self.half, self.older = function, most // 2, {}
+
+    def __missing__(self, key):
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.function(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class PieceEncoder:
     """Encodes and decodes like the SentencePiece library does with the same BPE model.
 
@@ -43,17 +61,18 @@ class PieceEncoder:
         if any(c not in self.score for p in self.score for c in p) or any(
                 SPACE in p.lstrip(SPACE) for p in self.score):
             raise ValueError(f"{file.name}: a piece crosses a space or has a character that is no piece")
+        self.pieces = model.get_piece_size()
         self.byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.automaton = ahocorasick.Automaton()
         for i in normal:
             self.automaton.add_word(self.piece[i], (len(self.piece[i]), i))
         self.automaton.make_automaton()
-        self.go_together = lru_cache(REMEMBERED)(self._go_together)
-        self.unit_ids = lru_cache(REMEMBERED)(self._unit_ids)
+        self.go_together = Remembered(self._go_together, REMEMBERED)
+        self.unit_ids = Remembered(self._unit_ids, REMEMBERED)
         # Line ends are no pieces in most models; units then end there too and repeat more.
         lines = "" if "\n" in self.score else "\n"
-        self.split = re.compile(f"{SPACE}*[^{SPACE}{lines}]+|{SPACE}+" + (f"|{lines}" if lines else "")).findall
-        self.text = [self.piece.get(i, "").replace(SPACE, " ").encode() for i in range(model.get_piece_size())]
+        self.split = re.compile(f" *[^ {lines}]+| +" + (f"|{lines}" if lines else "")).findall
+        self.text = [self.piece.get(i, "").replace(SPACE, " ").encode() for i in range(self.pieces)]
         for b, i in enumerate(self.byte):
             self.text[i] = bytes([b])
 
@@ -69,40 +88,44 @@ class PieceEncoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _go_together(self, left: int, right: int) -> bool:
-        """True if BPE leaves ``left`` and ``right`` side by side; ``left`` -1 is a border."""
-        tokens = [self.piece[i] for i in (left, right) if i >= 0]
+    def _go_together(self, pair: int) -> bool:
+        """True if BPE leaves two tokens side by side; ``pair`` is (left + 1) * pieces + right, left -1 a border."""
+        left, right = divmod(pair, self.pieces)
+        tokens = [self.piece[i] for i in (left - 1, right) if i >= 0]
         return self.merged("".join(tokens)) == tokens
 
     def encode_unit(self, unit: str) -> list[int]:
-        last: list[tuple[int, int] | None] = [None] * (len(unit) + 1)
-        last[0] = (0, -1)
+        last: list[int | None] = [None] * (len(unit) + 1)  # the last token of each prefix
+        last[0] = -1
         for end, (size, token) in self.automaton.iter(unit):
             if last[end + 1] is None:
-                start = end + 1 - size
-                # A character that is no piece stays alone, as a border for its neighbours.
-                before = last[start][1] if last[start] else (-1 if unit[start - 1] not in self.score else None)
-                if before is not None and self.go_together(before, token):
-                    last[end + 1] = (size, token)
+                before = last[end + 1 - size]
+                if before is None:
+                    if unit[end - size] in self.score:
+                        continue
+                    before = -1  # a character that is no piece stays alone, as a border for its neighbours
+                if self.go_together[(before + 1) * self.pieces + token]:
+                    last[end + 1] = token
         ids: list[int] = []
         at = len(unit)
         while at:
-            if last[at]:
-                size, token = last[at]
+            token = last[at]
+            if token is not None:
                 ids.append(token)
-                at -= size
+                at -= len(self.piece[token])
             else:
                 at -= 1
                 ids += [self.byte[b] for b in reversed(unit[at].encode())]
         return ids[::-1]
 
     def _unit_ids(self, unit: str) -> bytes:
-        return np.array(self.encode_unit(unit), np.int32).tobytes()
+        return np.array(self.encode_unit(unit.replace(" ", SPACE)), np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without begin or end id, as 32-bit integers."""
-        units = self.split(SPACE + text.replace(" ", SPACE)) if text else ()
-        return np.frombuffer(b"".join(map(self.unit_ids, units)), np.int32)
+        # Plain spaces keep the units of most texts at one byte a character.
+        units = self.split(" " + text.replace(SPACE, " ")) if text else ()
+        return np.frombuffer(b"".join(map(self.unit_ids.__getitem__, units)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids; ids that no text encodes to are left to the library."""
