@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgetext.operators import features as FT
 from lodgetext.operators import linear, training
-from lodgetext.operators.linear import LOSSES, Shards, SparseRows
+from lodgetext.operators.linear import LOSSES, Shards, SparseRows, passive_aggressive_pass
 from lodgetext.operators.models import MODEL_NAMES, PROBABILISTIC, FittedModel, ModelSettings
 
 # Made-up short descriptions with rule-like labels.
@@ -183,3 +183,20 @@ def test_slopes_match_differences(name):
     matrix = pick.normal(size=(5, 3))
     assert np.allclose(rows.times(matrix), dense @ matrix)
     assert np.allclose(rows.transposed_times(margins), dense.T @ margins)
+
+
+def test_shards_that_advance_together_learn_as_if_alone():
+    dense, rows, labels = _random_rows(5)
+    expected, total = np.zeros((6, 3)), 0.0
+    shards = [(rows, labels), (SparseRows(rows.starts[:21], rows.columns[:rows.starts[20]], rows.values[:rows.starts[20]], 5), labels[:20])]
+    for shard, size in zip((dense, dense[:20]), (60, 20)):
+        weights = np.zeros((6, 3))
+        for x, label in zip(shard, labels):
+            if x.any():
+                sign = 2 * np.eye(3)[label] - 1
+                loss = np.maximum(0, 1 - sign * (x @ weights[:-1] + weights[-1]))
+                weights += np.append(x, 1)[:, None] * np.minimum(1.0, loss / (x @ x)) * sign
+                total += loss.sum()
+        expected += size * weights
+    found = passive_aggressive_pass(shards, np.zeros(18), 1.0)
+    assert np.allclose(found[:-1].reshape(6, 3), expected) and np.isclose(found[-1], total)
