@@ -200,3 +200,14 @@ def test_shards_that_advance_together_learn_as_if_alone():
         expected += size * weights
     found = passive_aggressive_pass(shards, np.zeros(18), 1.0)
     assert np.allclose(found[:-1].reshape(6, 3), expected) and np.isclose(found[-1], total)
+
+
+def test_predictions_leave_the_terms_behind(spark, rows):
+    """Terms are many times larger than the features and would pass through every scoring worker."""
+    fitted = training.fit_on(rows, "naive_bayes")
+    assert "terms" not in training.predict_with(*fitted, rows).columns
+
+
+def test_repeated_terms_count_once_per_row(spark):
+    df = spark.createDataFrame([(["a", "b", "a"],), (["a"],), ([],)], "terms array<string>")
+    assert sorted(tuple(r) for r in FT.term_stats(df).collect()) == [("a", 3, 2), ("b", 1, 1)]
