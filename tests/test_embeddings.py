@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +173,18 @@ def test_clusters_are_numbered_in_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert {r["label"]: r["cluster"] for r in numbers} == {6 * k: k for k in range(1000)}
     assert len({r["part"] for r in numbers}) > 1
+
+
+def test_points_are_sent_to_few_blocks(spark):
+    """Every point is sent once per block, so a million points must not make hundreds of them."""
+    assert E._with_blocks(spark.range(1).withColumnRenamed("id", "vec_id"), 1_000_000, E.BLOCK_SIZE, "vec_id")[1] <= 50
+
+
+def test_tiles_cover_every_pair_once(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(50, 3))
+    monkeypatch.setattr(E, "TILE", 7)
+    left, right = (pd.DataFrame({"vec": list(part)}) for part in (x[:30], x[30:]))
+    seen = np.zeros((30, 20))
+    for i, j, distances in E._tiles(left, right):
+        seen[i, j] += distances
+    assert np.allclose(seen, np.linalg.norm(x[:30, None] - x[None, 30:], axis=2))
