@@ -33,6 +33,7 @@ from lodgetext.session import ship_library
 from lodgetext.sources.tables import ensure_checkpoint_dir
 
 BLOCK_SIZE = 24_576     # points that a task gets from either side of a block pair
+SAMPLE_TILE = 512       # points compared with a whole sample at once
 TILE = 2048             # points of either side whose distances are in memory at once
 BUCKET_SIZE = 2048      # points of a hash bucket that are compared at once
 NOISE = -1
@@ -239,20 +240,19 @@ def silhouette_sampled(points: DataFrame, label_col: str, key: str = "vec_id",
 
         def partial(batches):
             keys, vecs = bc.value
+            sums: dict[int, np.ndarray] = {}    # per cluster, each sampled point's distances and their number
             for pdf in batches:
-                if pdf.empty:
-                    continue
-                d = _distances(vecs, _stack(pdf["vec"]))
-                d[keys[:, None] == pdf[key].to_numpy()[None, :]] = np.nan
-                lab = pdf["label"].to_numpy()
-                rows = []
-                for c in np.unique(lab):
-                    m = lab == c
-                    sub = d[:, m]
-                    rows.append(pd.DataFrame({"_i": np.arange(len(keys)), "cluster": int(c),
-                                              "_sum": np.nansum(sub, 1),
-                                              "_n": (~np.isnan(sub)).sum(1)}))
-                yield pd.concat(rows, ignore_index=True)
+                for at in range(0, len(pdf), SAMPLE_TILE):
+                    part = pdf.iloc[at:at + SAMPLE_TILE]
+                    d, lab = _distances(vecs, _stack(part["vec"])), part["label"].to_numpy()
+                    own = keys[:, None] == part[key].to_numpy()[None, :]
+                    d[own] = 0.0
+                    for c in np.unique(lab):
+                        m = lab == c
+                        found = np.stack([d[:, m].sum(1), (~own[:, m]).sum(1)])
+                        sums[c] = sums[c] + found if c in sums else found
+            for c, (total, count) in sums.items():
+                yield pd.DataFrame({"_i": np.arange(len(keys)), "cluster": int(c), "_sum": total, "_n": count.astype("int64")})
 
         sums = pts.mapInPandas(partial, "_i int, cluster int, _sum double, _n long")
         per = sums.groupBy("_i", "cluster").agg(F.sum("_sum").alias("s"), F.sum("_n").alias("n"))
