@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgetext.operators import embeddings as E
@@ -188,3 +190,13 @@ def test_tiles_cover_every_pair_once(spark, monkeypatch):
     for i, j, distances in E._tiles(left, right):
         seen[i, j] += distances
     assert np.allclose(seen, np.linalg.norm(x[:30, None] - x[None, 30:], axis=2))
+
+
+def test_large_forests_are_fitted_in_parts(spark):
+    x = np.random.default_rng(2).normal(size=(200, 2))
+    pts = _points(spark, x.tolist(), (x[:, 0] > 0).astype(int).tolist())
+    forests = list(E.fit_cluster_forests(pts, "label", [0, 1], trees=10, tree_rows=800))
+    assert [m.getNumTrees for m in forests] == [4, 4, 2]
+    votes = reduce(DataFrame.unionByName, (E.forest_votes(m, pts) for m in forests))
+    found = E.voted_clusters(votes, [0, 1]).join(pts, "vec_id")
+    assert found.where("predicted = label").count() > 190
