@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgetext.operators import features as FT
 from lodgetext.operators import linear, training
-from lodgetext.operators.linear import LOSSES, Shards, SparseRows, passive_aggressive_pass
+from lodgetext.operators.linear import LOSSES, Shards, SparseRows, losses_and_slopes, passive_aggressive_pass
 from lodgetext.operators.models import MODEL_NAMES, PROBABILISTIC, FittedModel, ModelSettings
 
 # Made-up short descriptions with rule-like labels.
@@ -162,6 +162,21 @@ def test_squared_hinge_matches_newtons_method(spark, monkeypatch):
         assert np.allclose(weights[k], solution, atol=1e-4)
 
 
+@pytest.mark.parametrize("name", ["linear_svm", "ovr_logistic"])
+def test_losses_against_the_rest_need_few_passes_over_all_rows(spark, monkeypatch, name):
+    """Rare terms next to frequent ones, which slopes alone take hundreds of passes to tell apart."""
+    pick = np.random.default_rng(5)
+    dense = (pick.random((600, 30)) < np.geomspace(0.5, 0.01, 30)) * pick.uniform(0.05, 1, (600, 30))
+    labels = (dense @ pick.normal(size=(30, 3))).argmax(1)
+    shards, passes, added = _shards(spark, dense, labels, monkeypatch, 100), [], Shards.added
+    monkeypatch.setattr(Shards, "added", lambda *of: passes.append(1) or added(*of))
+    flat, _ = shards.fit(name, 30, 3, 1.0, 0.01, 1e-6, 1000)
+    assert len(passes) <= 40
+    slopes = [sum(losses_and_slopes(name, *b, x)[1:] for b in shards.blocks.collect()) for x in (np.zeros_like(flat), flat)]
+    slopes[1][:-3] += 0.01 * flat[:-3]
+    assert np.abs(slopes[1]).max() <= 1e-6 * np.abs(slopes[0]).max() * 1.01
+
+
 def test_passive_aggressive_shards_learn_what_one_shard_learns(spark, monkeypatch):
     pick = np.random.default_rng(4)
     dense = pick.normal(size=(2000, 6))
