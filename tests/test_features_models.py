@@ -177,6 +177,18 @@ def test_losses_against_the_rest_need_few_passes_over_all_rows(spark, monkeypatc
     assert np.abs(slopes[1]).max() <= 1e-6 * np.abs(slopes[0]).max() * 1.01
 
 
+def test_few_bending_rows_are_enough_for_newton_steps(spark, monkeypatch):
+    """Most rows are far from the margin: the curvature of the few others is found among all rows."""
+    pick = np.random.default_rng(6)
+    dense = (pick.random((6000, 30)) < np.geomspace(0.5, 0.005, 30)) * pick.uniform(0.05, 1, (6000, 30))
+    labels = (dense @ pick.normal(size=(30, 3))).argmax(1)
+    monkeypatch.setattr(linear, "CURVED_ROWS", 1500)
+    shards, passes, added = _shards(spark, dense, labels, monkeypatch, 20), [], Shards.added
+    monkeypatch.setattr(Shards, "added", lambda *of: passes.append(1) or added(*of))
+    shards.fit("linear_svm", 30, 3, 1.0, 0.01, 1e-4, 1000)
+    assert len(passes) <= 25
+
+
 def test_passive_aggressive_shards_learn_what_one_shard_learns(spark, monkeypatch):
     pick = np.random.default_rng(4)
     dense = pick.normal(size=(2000, 6))
